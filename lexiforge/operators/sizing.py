@@ -1,0 +1,17 @@
+"""Broadcasting only what is proven small.
+
+``broadcast_if_bounded`` counts at most ``max_rows + 1`` rows of a side (a cheap,
+limit-pushed action) and broadcasts it only when it fits; beyond the bound the
+plain frame is returned and Spark plans a shuffle join (with AQE's skew handling).
+Configuration-sized tables (languages, model centres) go through it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,3 @@
+"""Reference SQL collected from the job modules, keyed by query name."""
+
+REFERENCE_SQL: dict[str, str] = {}
