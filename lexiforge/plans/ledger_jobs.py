@@ -267,3 +267,64 @@ def export_url_lists(spark: SparkSession, tables_dir: str, out_dir: str | None =
     (bodies.select("language", "body").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("language").text(out))
     return bodies
+
+
+# Reference SQL (DuckDB) for the deterministic ledger queries.
+FIND_JOBS_BY_EXAMPLE_SQL = """
+SELECT job_id, language, scrap_url FROM crawl_jobs
+WHERE status IS NOT DISTINCT FROM 'WAITING FOR SCRAPING' AND language IS NOT DISTINCT FROM 'de'
+"""
+
+DELETE_JOBS_SQL = """
+SELECT * FROM crawl_jobs WHERE NOT coalesce(language IS NOT DISTINCT FROM 'es', false)
+"""
+
+RESOLVE_JOB_LANGUAGE_SQL = """
+SELECT j.job_id, j.language, c.base_name_col, c.trans_name_col, c.language IS NOT NULL AS known
+FROM crawl_jobs j LEFT JOIN lang_config c ON c.language = j.language
+"""
+
+JOB_STATUS_SUMMARY_SQL = """
+SELECT language, status, count(*) AS n_docs, count(DISTINCT scrap_url) AS n_urls
+FROM crawl_jobs GROUP BY language, status
+"""
+
+LEDGER_FILE_RECONCILIATION_SQL = """
+WITH l AS (SELECT file_name, count(*) AS n_jobs FROM crawl_jobs WHERE file_name IS NOT NULL GROUP BY 1),
+s AS (SELECT file_name, count(*) AS n_rows FROM raw_vocab GROUP BY 1)
+SELECT coalesce(l.file_name, s.file_name) AS file_name,
+       CASE WHEN s.file_name IS NULL THEN 'missing_file' ELSE 'orphan_file' END AS kind,
+       coalesce(n_jobs, 0) AS n_jobs, coalesce(n_rows, 0) AS n_rows
+FROM l FULL OUTER JOIN s ON l.file_name = s.file_name
+WHERE l.file_name IS NULL OR s.file_name IS NULL
+"""
+
+DUPLICATE_JOBS_SQL = """
+SELECT language, scrap_url, count(*) AS n_docs, list_sort(list(job_id)) AS job_ids,
+       list_sort(list(DISTINCT status)) AS statuses, count(DISTINCT status) > 1 AS conflicting
+FROM crawl_jobs GROUP BY language, scrap_url HAVING count(*) >= 2
+"""
+
+FILE_NAME_COLLISIONS_SQL = """
+WITH claims AS (
+  SELECT file_name, language, scrap_url, bool_or(from_ledger) AS from_ledger FROM (
+    SELECT file_name, language, scrap_url, true AS from_ledger FROM crawl_jobs WHERE file_name IS NOT NULL
+    UNION ALL SELECT file_name, language, scrap_url, false FROM raw_vocab) GROUP BY ALL)
+SELECT file_name, count(*) AS n_lists, list_sort(list(DISTINCT language)) AS languages,
+       bool_or(from_ledger) AS in_ledger
+FROM claims GROUP BY file_name HAVING count(*) >= 2
+"""
+
+STRANDED_JOBS_SQL = """
+SELECT job_id, language, scrap_url, status, created_date,
+       CASE WHEN d IS NULL THEN NULL ELSE date_diff('day', d, DATE '2026-12-31')::INT END AS age_days
+FROM (SELECT *, try_strptime(created_date, '%Y-%m-%d')::DATE AS d FROM crawl_jobs
+      WHERE status IN ('WAITING FOR PROCESSING', 'WAITING FOR AI PROCESSING'))
+WHERE d IS NULL OR d < DATE '2026-12-31' OR NOT regexp_full_match(coalesce(created_date, ''), '\\d{4}-\\d{2}-\\d{2}')
+"""
+
+NEXT_PENDING_JOBS_SQL = """
+SELECT language, row_number() OVER (PARTITION BY language ORDER BY job_id)::INT AS rank, job_id, scrap_url
+FROM crawl_jobs WHERE status = 'WAITING FOR SCRAPING'
+QUALIFY rank <= 1
+"""

@@ -82,3 +82,15 @@ def approx_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     zipped = agg.select("language", F.explode(F.arrays_zip(qs.alias("q"), F.col("_l"), F.col("_s"))).alias("_z"))
     return zipped.select("language", F.col("_z.q").alias("q"),
                          F.col("_z._l").alias("length_q"), F.col("_z._s").alias("similarity_q"))
+
+
+# Reference SQL (DuckDB) for the corpus lexicon.
+BUILD_FREQUENCY_LEXICON_SQL = """
+WITH t AS (SELECT lower(trim(language)) AS language,
+                  unnest(regexp_extract_all(replace(lower(text), 'ß', 'ss'), '\\p{L}+')) AS token
+           FROM corpus_lines WHERE language IS NOT NULL),
+c AS (SELECT language, token, count(*) AS n FROM t GROUP BY ALL)
+SELECT language, token, n, sum(n) OVER (PARTITION BY language)::BIGINT AS total,
+       n / sum(n) OVER (PARTITION BY language) AS frequency
+FROM c
+"""

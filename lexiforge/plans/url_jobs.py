@@ -44,3 +44,30 @@ def staged_file_name(spark: SparkSession, tables_dir: str, run_date: str = "2026
              .select("job_id", urls.staged_file_name("category", run_date, prefix).alias("file_name")))
     counts = named.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_sharing"))
     return named.join(counts, "file_name").select("job_id", "file_name", "n_sharing")
+
+
+# Reference SQL (DuckDB) stating what the URL jobs return; tests compare against it.
+_SEGMENT_SQL = ("regexp_extract(regexp_replace(regexp_extract(scrap_url, "
+                "'^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', ''), '([^/]+)/*$', 1)")
+
+LAST_PATH_SEGMENT_SQL = f"SELECT job_id, scrap_url, {_SEGMENT_SQL} AS segment FROM crawl_jobs"
+
+CATEGORY_SLUG_SQL = f"""
+SELECT job_id, category, coalesce(category <> '', false) AS has_category
+FROM (SELECT job_id, replace(replace({_SEGMENT_SQL}, '-pdf', ''), '-', '_') AS category FROM crawl_jobs)
+"""
+
+URL_ALLOW_LIST_SQL = """
+SELECT job_id, scrap_url,
+       coalesce(starts_with(scrap_url, 'http://vocab-lists.example.com/')
+                OR starts_with(scrap_url, 'https://vocab-lists.example.com/'), false) AS accepted
+FROM crawl_jobs
+"""
+
+STAGED_FILE_NAME_SQL = f"""
+WITH named AS (
+  SELECT job_id, 'vocab_' || category || '_2026-06-01.csv' AS file_name
+  FROM (SELECT job_id, replace(replace({_SEGMENT_SQL}, '-pdf', ''), '-', '_') AS category FROM crawl_jobs)
+  WHERE category <> '')
+SELECT job_id, file_name, count(*) OVER (PARTITION BY file_name) AS n_sharing FROM named
+"""

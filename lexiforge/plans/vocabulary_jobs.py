@@ -144,3 +144,56 @@ def enrich_and_stage(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, zo
     enriched = voc.enrich(raw, lexicon)
     write_zone(enriched, zone_dir, ["language", "staged_date"])
     return spark.read.parquet(zone_dir)
+
+
+# Reference SQL (DuckDB) for the deterministic vocabulary reports.
+_FILLED = "word <> '' AND translation <> '' AND category <> ''"
+
+WORD_LENGTH_SQL = """
+SELECT DISTINCT language, word, length(word)::INT AS number_char FROM raw_vocab WHERE word IS NOT NULL
+"""
+
+WORD_FREQUENCY_SQL = """
+WITH words AS (SELECT DISTINCT language, word FROM raw_vocab WHERE word IS NOT NULL),
+toks AS (SELECT language, word, unnest(regexp_extract_all(replace(lower(word), 'ß', 'ss'), '\\p{L}+')) AS token
+         FROM words),
+agg AS (SELECT t.language, t.word, count(*) AS n_tokens, count(l.frequency) AS n_known,
+               sum(1.0 / l.frequency) AS inv
+        FROM toks t LEFT JOIN lexicon l ON l.language = t.language AND l.token = t.token
+        GROUP BY t.language, t.word)
+SELECT w.language, w.word, coalesce(a.n_tokens, 0)::INT AS n_tokens, coalesce(a.n_known, 0)::INT AS n_known,
+       CASE WHEN coalesce(a.n_tokens, 0) = 0 OR a.n_known < a.n_tokens THEN 0.0
+            ELSE round(1.0 / a.inv, 2 - floor(log10(1.0 / a.inv))::INT) END AS frequency
+FROM words w LEFT JOIN agg a ON a.language = w.language AND a.word = w.word
+"""
+
+CLEAN_RAW_ROWS_SQL = f"""
+SELECT language, scrap_url, file_name, staged_date, min(pos) AS pos, translation, word, category,
+       count(*) AS n_rows
+FROM raw_vocab WHERE {_FILLED}
+GROUP BY language, scrap_url, file_name, staged_date, translation, word, category
+"""
+
+CONFLICTING_TRANSLATIONS_SQL = f"""
+SELECT language, word, count(*)::INT AS n_translations, list_sort(list(translation)) AS translations
+FROM (SELECT DISTINCT language, word, translation FROM raw_vocab WHERE {_FILLED})
+GROUP BY language, word HAVING count(*) >= 2
+"""
+
+PAIRS_IN_MANY_CATEGORIES_SQL = f"""
+SELECT language, word, translation, count(*)::INT AS n_categories, list_sort(list(category)) AS categories
+FROM (SELECT DISTINCT language, word, translation, category FROM raw_vocab WHERE {_FILLED})
+GROUP BY language, word, translation HAVING count(*) >= 2
+"""
+
+LEXICON_COVERAGE_SQL = f"""
+WITH words AS (SELECT DISTINCT language, category, word FROM raw_vocab WHERE {_FILLED}),
+dw AS (SELECT DISTINCT language, word FROM words),
+toks AS (SELECT language, word, unnest(regexp_extract_all(replace(lower(word), 'ß', 'ss'), '\\p{{L}}+')) AS token
+         FROM dw),
+known AS (SELECT t.language, t.word FROM toks t LEFT JOIN lexicon l ON l.language = t.language AND l.token = t.token
+          GROUP BY t.language, t.word HAVING count(*) = count(l.frequency))
+SELECT w.language, w.category, count(*) AS n_words, count(k.word) AS n_known, count(k.word) / count(*) AS coverage
+FROM words w LEFT JOIN known k ON k.language = w.language AND k.word = w.word
+GROUP BY w.language, w.category
+"""
