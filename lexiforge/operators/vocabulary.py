@@ -103,13 +103,28 @@ def pair_distances(pairs: DataFrame) -> DataFrame:
 
 def pair_features(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Features of each distinct (language, word, translation): number_char,
-    frequency and similarity_score."""
+    frequency and similarity_score.
+
+    One pipeline from one aggregate: the distinct triples get their distance (the
+    Python helper runs once per triple), then their tokens are exploded, looked up
+    in the lexicon and folded back per triple. Only the small distinct-triple and
+    token sets are shuffled."""
     triples = rows.select("language", "word", "translation").distinct()
-    freq = word_frequencies(triples, lexicon).select("language", "word", "frequency")
-    dist = pair_distances(triples).select("word", "translation", "similarity_score")
-    return (triples.join(freq, ["language", "word"], "left")
-            .join(dist, ["word", "translation"], "left")
-            .withColumn("number_char", number_char("word")))
+    scored = triples.withColumn("_matched", matched_chars("word", "translation"))
+    exploded = scored.select("language", "word", "translation", "_matched",
+                             F.explode_outer(tokens("word")).alias("token"))
+    lex = lexicon.select("language", "token", F.col("frequency").alias("_f"))
+    folded = (exploded.join(lex, ["language", "token"], "left")
+              .groupBy("language", "word", "translation")
+              .agg(F.first("_matched").alias("_matched"), F.count("token").alias("_n"),
+                   F.count("_f").alias("_k"), F.sum(F.lit(1.0) / F.col("_f")).alias("_inv")))
+    known = (F.col("_n") > 0) & (F.col("_k") == F.col("_n"))
+    return folded.select(
+        "language", "word", "translation", number_char("word").alias("number_char"),
+        F.when(known, round_significant(F.lit(1.0) / F.col("_inv"))).otherwise(F.lit(0.0))
+        .cast("double").alias("frequency"),
+        distance_from_matched(F.col("_matched"), F.col("word"), F.col("translation"))
+        .cast("double").alias("similarity_score"))
 
 
 ENRICHED_COLUMNS = ["language", "scrap_url", "file_name", "staged_date", "pos", "translation",
@@ -118,8 +133,11 @@ ENRICHED_COLUMNS = ["language", "scrap_url", "file_name", "staged_date", "pos",
 
 def enrich(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Clean staged rows and add number_char, frequency and similarity_score."""
-    clean, _ = clean_raw_rows(raw)
-    features = pair_features(clean, lexicon)
+    complete = complete_rows(raw)
+    # Partition once on the feature key: the collapse (a finer key) and the join
+    # with the features both run on that layout, so the staged rows move only once.
+    clean = collapse_repeats(complete.repartition("language", "word", "translation"))
+    features = pair_features(complete, lexicon)
     return clean.join(features, ["language", "word", "translation"], "left").select(*ENRICHED_COLUMNS)
 
 

@@ -23,7 +23,7 @@ def staged_enrichment(spark: SparkSession, tables_dir: str, out: str) -> DataFra
     raw = load(spark, tables_dir, "raw_vocab")
     lexicon = load(spark, tables_dir, "lexicon")
     zone = f"{out}/pre-processed"
-    write_zone(voc.enrich(raw, lexicon), zone, ["language", "staged_date"])
+    write_zone(voc.enrich(raw, lexicon), zone, ["language"])
     return spark.read.parquet(zone).select(*voc.ENRICHED_COLUMNS)
 
 
@@ -114,7 +114,7 @@ def grade_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None =
     model = load(spark, tables_dir, "difficulty_model")
     graded = grade(enriched, model)
     zone = f"{out}/post-processed"
-    write_zone(graded, zone, ["language", "staged_date"])
+    write_zone(graded, zone, ["language"])
     written = spark.read.parquet(zone).select(*GRADED_COLUMNS)
     publish(spark, written, store_root or f"{out}/words")
     ledger = load(spark, tables_dir, "crawl_jobs").select(*LEDGER_COLUMNS)
@@ -133,7 +133,7 @@ def grade_with_fresh_model(spark: SparkSession, tables_dir: str, out_dir: str |
     model = load_model(spark, f"{out}/model")
     graded = grade(enriched, model)
     zone = f"{out}/post-processed"
-    write_zone(graded, zone, ["language", "staged_date"])
+    write_zone(graded, zone, ["language"])
     return spark.read.parquet(zone).select(
         "language", "scrap_url", "file_name", "staged_date", "translation", "word", "category",
         "cluster", "difficulty")

@@ -39,13 +39,13 @@ def run_pipeline(spark: SparkSession, ledger: DataFrame, languages: DataFrame, s
 
     raw = spark.read.parquet(f"{out}/raw-data").select(*RAW_OUTPUT, "staged_date", "staged_at")
     enriched = voc.enrich(raw, lexicon)
-    write_zone(enriched, f"{out}/pre-processed", ["language", "staged_date"])
+    write_zone(enriched, f"{out}/pre-processed", ["language"])
     enriched = spark.read.parquet(f"{out}/pre-processed").select(*voc.ENRICHED_COLUMNS)
     ledger = write_version(L.set_status_for_files(ledger, enriched, WAITING_PROCESSING, WAITING_AI_PROCESSING),
                            ledger_root)
 
     graded = grade(enriched, model)
-    write_zone(graded, f"{out}/post-processed", ["language", "staged_date"])
+    write_zone(graded, f"{out}/post-processed", ["language"])
     graded = spark.read.parquet(f"{out}/post-processed").select(*GRADED_COLUMNS)
     publish(spark, graded, f"{out}/words")
     write_version(L.set_status_for_keys(ledger, graded, WAITING_AI_PROCESSING, FINISHED), ledger_root)

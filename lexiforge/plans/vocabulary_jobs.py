@@ -142,7 +142,7 @@ def unknown_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFr
 def enrich_and_stage(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, zone_dir: str) -> DataFrame:
     """Enrich raw rows and write them to the pre-processed zone; returns the written rows."""
     enriched = voc.enrich(raw, lexicon)
-    write_zone(enriched, zone_dir, ["language", "staged_date"])
+    write_zone(enriched, zone_dir, ["language"])
     return spark.read.parquet(zone_dir)
 
 
