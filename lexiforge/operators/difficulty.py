@@ -130,6 +130,10 @@ def label(points_with_cluster: DataFrame, model: DataFrame, short_is_easy: bool
 # --------------------------------------------------------------------------- fitting
 
 
+# Seeds of the k-means starts; the fit keeps the start with the lowest inertia.
+SEEDS = (11, 23, 37, 41, 53, 67, 79, 97)
+
+
 class NotEnoughPoints(ValueError):
     """A language has fewer distinct feature points than clusters."""
 
@@ -155,7 +159,7 @@ def standardised_vectors(points: DataFrame, scale: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["z_similarity", "z_length"], outputCol="features").transform(z)
 
 
-def fit_language(vectors: DataFrame, k: int = 3, max_iter: int = 300, seeds=(11, 23, 37, 41)):
+def fit_language(vectors: DataFrame, k: int = 3, max_iter: int = 300, seeds=SEEDS):
     """Best (lowest weighted inertia) MLlib KMeans model over a few seeded starts.
 
     Raises NotEnoughPoints when there are fewer than k distinct points."""
@@ -184,7 +188,7 @@ def model_rows(spark, language: str, kmeans_model, scale_row) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def fit_models(points: DataFrame, k: int = 3, max_iter: int = 300, seeds=(11, 23, 37, 41)):
+def fit_models(points: DataFrame, k: int = 3, max_iter: int = 300, seeds=SEEDS):
     """Fit one model per language on weighted points.
 
     Returns (model table, {language: KMeansModel}). The loop runs over languages
