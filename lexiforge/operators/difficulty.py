@@ -234,8 +234,8 @@ _BLOCK = 2048
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _block_distance_sums(qx: pd.Series, qy: pd.Series, rx: pd.Series, ry: pd.Series, rw: pd.Series) -> pd.Series:
-    """For each (query block, reference block) row: the weighted distance sums of
-    every query point to the reference block, as one numpy matrix product."""
+    """For each (query block, target block) row: the weighted distance sums of
+    every query point to the target block, as one numpy matrix product."""
     out = []
     for bqx, bqy, brx, bry, brw in zip(qx, qy, rx, ry, rw):
         bqx, bqy = np.asarray(bqx, dtype=float), np.asarray(bqy, dtype=float)
@@ -251,7 +251,7 @@ def silhouette(points: DataFrame, x: str = "x", y: str = "y", weight: str = "w",
     with Euclidean distances.
 
     Points are cut into blocks of at most ``block_size``; each (query block,
-    reference cluster block) pair is one row whose distance sums are a numpy
+    target cluster block) pair is one row whose distance sums are a numpy
     matrix product, so no row per point pair is ever produced. Per point:
     a = mean distance to the rest of its cluster, b = least mean distance to
     another non-empty cluster, s = (b - a) / max(a, b), 0 for a lone point.
