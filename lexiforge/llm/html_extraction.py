@@ -24,6 +24,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lexiforge.llm.common import materialise, read_table
 
@@ -181,7 +182,7 @@ def main_text(html: str | None, template: set[int]) -> str:
     return "\n".join(text for article, text in kept if article or not in_article)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def extract(htmls: pd.Series, templates: pd.Series) -> pd.Series:
     return pd.Series([main_text(h, set(() if t is None else t)) for h, t in zip(htmls, templates)], dtype=object)
 

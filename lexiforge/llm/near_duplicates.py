@@ -22,6 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from lexiforge.llm.common import Memo, ascii_lower_bytes, materialise, read_table
 from lexiforge.llm.components import connected_components
@@ -38,7 +39,7 @@ LONG_BANDS, LONG_ROWS = 256, 16
 #: Estimates this far below the limit (four deviations) rule a pair out.
 MARGIN = 4 * (0.85 * 0.15 / REGISTERS) ** 0.5
 
-SKETCH = "n_shingles long, set_a long, set_b long, registers binary"
+SKETCH = StructType([*[StructField(name, LongType()) for name in ("n_shingles", "set_a", "set_b")], StructField("registers", BinaryType())])
 
 _word_hashes = Memo(xxhash.xxh64_intdigest)
 
@@ -134,17 +135,17 @@ def band_keys(column: Column, places: np.ndarray) -> Column:
     return keys(column)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def may_be_linked(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
     return pd.Series(estimate(unpack(a), unpack(b), size_a.to_numpy(), size_b.to_numpy()) >= PERCENT / 100 - MARGIN)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def packed_set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def are_linked(a: pd.Series, b: pd.Series) -> pd.Series:
     out = []
     for x, y in zip(a, b):

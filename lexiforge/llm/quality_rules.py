@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lexiforge.llm.common import materialise, read_table
 
@@ -43,7 +44,7 @@ LEAST_SPREAD = {
 GAMMA = 1.02 / 0.98
 SMALLEST = 1e-4
 
-FACTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_upper long"
+FACTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper"]
 
 
 def count_repeat_words(words: list[bytes]) -> int:
@@ -83,9 +84,9 @@ def text_facts(text: str | None) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(FACTS)
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in FACTS]))
 def facts_of(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_facts(t) for t in texts], columns=[f.split()[0] for f in FACTS.split(", ")])
+    return pd.DataFrame([text_facts(t) for t in texts], columns=FACTS)
 
 
 def ratios(facts: str) -> dict[str, Column]:

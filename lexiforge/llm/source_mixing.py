@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiforge.llm.common import WORD_PATTERN, materialise, read_table
+from lexiforge.llm.common import materialise, read_table, word_count
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -156,10 +156,6 @@ def with_draws(sizes: DataFrame, levels: int = SHARD_LEVELS, seed: int = 1) -> D
             .withColumn("shards", F.coalesce("shards", F.array().cast("array<bigint>"))))
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-
-
 def mix_documents(docs: DataFrame, levels: int = SHARD_LEVELS, seed: int = 1) -> DataFrame:
     """The mixed corpus: every drawn document once per draw, with its ``shard`` and its ``place``.
 
