@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 _RAW_TEXT = ("script", "style")
 
 
+LISTS = {"ol", "ul", "menu"}
+
+
 class _LinkHandler(HTMLParser):
     """Links of the items of the first container element, in document order."""
 
@@ -30,7 +33,8 @@ class _LinkHandler(HTMLParser):
         self.state = "before"          # before -> inside -> after
         self.depth = 0                 # nesting of the container tag inside itself
         self.items: list[str | None] = []
-        self.open_items: list[int] = []  # indices of open items, innermost last
+        self.lists = 0                 # open lists of any kind
+        self.open_items: list[tuple[int, int]] = []  # (index, list it is in), innermost last
 
     def handle_starttag(self, tag, attrs):
         if self.state == "after":
@@ -42,20 +46,28 @@ class _LinkHandler(HTMLParser):
             self.depth += 1
         if self.state != "inside":
             return
+        if tag in LISTS:
+            self.lists += 1
         if tag == self.item:
+            if self.open_items and self.open_items[-1][1] == self.lists:
+                self.open_items.pop()  # its end tag was left out
             self.items.append(None)
-            self.open_items.append(len(self.items) - 1)
+            self.open_items.append((len(self.items) - 1, self.lists))
         elif tag == "a":
             values = dict(attrs)
             if "href" in values:
                 href = values["href"] if values["href"] is not None else ""
-                for i in self.open_items:
+                for i, _ in self.open_items:
                     if self.items[i] is None:
                         self.items[i] = href
 
     def handle_endtag(self, tag):
         if self.state != "inside":
             return
+        if tag in LISTS:
+            self.lists -= 1
+            while self.open_items and self.open_items[-1][1] > self.lists:
+                self.open_items.pop()
         if tag == self.item and self.open_items:
             self.open_items.pop()
         elif tag == self.container:

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiforge.operators.sizing import broadcast_if_bounded
 from lexiforge.schemas import EASY, HARD, MEDIUM, MODEL_COLUMNS
 
 
@@ -62,7 +61,7 @@ def exact_scaler(points: DataFrame, weight: str | None = "n_rows") -> DataFrame:
     the cancellation of the one-pass sum of squares."""
     first = scaler(points, weight).select("language", "n", "mean_similarity", "mean_length")
     w = F.col(weight) if weight else F.lit(1)
-    joined = points.join(broadcast_if_bounded(first), "language")
+    joined = points.join(F.broadcast(first), "language")
     ds = F.col("similarity_score").cast("double") - F.col("mean_similarity")
     dl = F.col("number_char").cast("double") - F.col("mean_length")
     second = joined.groupBy("language").agg(
@@ -91,7 +90,7 @@ def assign(points: DataFrame, model: DataFrame, similarity: str = "similarity_sc
            length: str = "number_char") -> DataFrame:
     """Add ``cluster`` and ``distance`` (to the nearest centre, standardised space).
     Rows of a language without a model are dropped."""
-    centres = broadcast_if_bounded(centre_table(model))
+    centres = F.broadcast(centre_table(model))
     joined = points.join(centres, "language")
     zs = standardise(F.col(similarity).cast("double"), F.col("mean_similarity"), F.col("std_similarity"))
     zl = standardise(F.col(length).cast("double"), F.col("mean_length"), F.col("std_length"))
@@ -123,7 +122,7 @@ def cluster_labels(model: DataFrame, short_is_easy: bool = False) -> DataFrame:
 
 
 def label(points_with_cluster: DataFrame, model: DataFrame, short_is_easy: bool = False) -> DataFrame:
-    labels = broadcast_if_bounded(cluster_labels(model, short_is_easy))
+    labels = F.broadcast(cluster_labels(model, short_is_easy))
     return points_with_cluster.join(labels, ["language", "cluster"], "left")
 
 
@@ -149,7 +148,7 @@ def _fit_kmeans(vectors: DataFrame, k: int, max_iter: int, seed: int):
 def standardised_vectors(points: DataFrame, scale: DataFrame) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
-    joined = points.join(broadcast_if_bounded(scale.drop("n")), "language")
+    joined = points.join(F.broadcast(scale.drop("n")), "language")
     z = joined.select(
         "language", "n_rows", "similarity_score", "number_char",
         standardise(F.col("similarity_score").cast("double"), F.col("mean_similarity"),
@@ -262,7 +261,7 @@ def silhouette(points: DataFrame, x: str = "x", y: str = "y", weight: str = "w",
     pts = pts.groupBy("language", "cluster", "x", "y").agg(F.sum("w").alias("w"))
     pts = pts.withColumn("_pid", F.xxhash64("language", "cluster", "x", "y"))
     sizes = pts.groupBy("language").agg(F.count(F.lit(1)).alias("_m"))
-    pts = pts.join(broadcast_if_bounded(sizes), "language")
+    pts = pts.join(F.broadcast(sizes), "language")
     pts = pts.withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.col("_m") / block_size)).cast("long"))
     pts = pts.withColumn("_b", F.pmod(F.col("_pid"), F.col("_blocks"))).cache()
 
@@ -278,7 +277,7 @@ def silhouette(points: DataFrame, x: str = "x", y: str = "y", weight: str = "w",
                  .select("language", "ref_cluster", F.col("_z.qid").alias("_pid"), F.col("_z.sums").alias("s"))
                  .groupBy("language", "_pid", "ref_cluster").agg(F.sum("s").alias("dist_sum")))
     cluster_sizes = pts.groupBy("language", "cluster").agg(F.sum("w").alias("n_c"))
-    per_point = per_point.join(broadcast_if_bounded(cluster_sizes.withColumnRenamed("cluster", "ref_cluster")),
+    per_point = per_point.join(F.broadcast(cluster_sizes.withColumnRenamed("cluster", "ref_cluster")),
                                ["language", "ref_cluster"])
     me = pts.select("language", "_pid", "cluster", "w")
     joined = per_point.join(me, ["language", "_pid"])

@@ -128,14 +128,24 @@ def set_status_for_keys(ledger: DataFrame, keys: DataFrame, from_status: str, to
                          "file_name", "created_date")
 
 
-def latest_ok_snapshots(snapshots: DataFrame) -> DataFrame:
+def latest_ok_snapshots(snapshots: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Per url, the status-200 snapshot with the latest fetched_at (ties: highest
-    snapshot_id). Partial aggregation keeps a hot url from reaching one task whole."""
+    snapshot_id); only for the urls of ``wanted``, if given. Snapshots are chosen by
+    their times, and only the chosen ones' html moves."""
     ok = snapshots.where(F.col("http_status") == 200)
-    order = F.struct("fetched_at", "snapshot_id")
-    best = ok.groupBy("url").agg(
-        F.max_by(F.struct("snapshot_id", "fetched_at", "html"), order).alias("_s"))
-    return best.select("url", "_s.snapshot_id", "_s.fetched_at", "_s.html")
+    if wanted is not None:
+        ok = ok.join(wanted.select("url").distinct(), "url", "left_semi")
+    best = (ok.groupBy("url").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_s"))
+            .select("url", "_s.snapshot_id", "_s.fetched_at"))
+    bodies = ok.select("url", "snapshot_id", "html").join(best, ["url", "snapshot_id"])
+    return bodies.dropDuplicates(["url"]).select("url", "snapshot_id", "fetched_at", "html")
+
+
+def set_status_for_jobs(ledger: DataFrame, jobs: DataFrame, from_status: str, to_status: str) -> DataFrame:
+    """Move those ``from_status`` jobs whose job_id is in ``jobs``."""
+    joined = ledger.join(jobs.select("job_id").distinct().withColumn("_hit", F.lit(True)), "job_id", "left")
+    hit = (F.col("status") == from_status) & F.col("_hit").isNotNull()
+    return joined.withColumn("status", F.when(hit, F.lit(to_status)).otherwise(F.col("status"))).select(*ledger.columns)
 
 
 def validate(jobs: DataFrame, languages: DataFrame, snapshots: DataFrame, host: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lexiforge.functions.jsonlists import parse_url_list
 from lexiforge.operators import ledger as L
 from lexiforge.operators.ranking import top_k_per_group
-from lexiforge.operators.sizing import broadcast_if_bounded
 from lexiforge.operators.vocabulary import staged_pairs
 from lexiforge.schemas import (DEFAULT_HOST, LEDGER_COLUMNS, WAITING_AI_PROCESSING, WAITING_PROCESSING,
                                WAITING_SCRAPING)
@@ -71,7 +70,7 @@ def validate_scrape_jobs(spark: SparkSession, tables_dir: str, host: str = DEFAU
     Rejected jobs are written to a rejects table; in strict mode the run fails on
     the first reject instead."""
     jobs = load(spark, tables_dir, "crawl_jobs").where(F.col("status") == WAITING_SCRAPING)
-    languages = broadcast_if_bounded(load(spark, tables_dir, "lang_config"))
+    languages = F.broadcast(load(spark, tables_dir, "lang_config"))
     snapshots = load(spark, tables_dir, "page_snapshots")
     checked = L.validate(jobs, languages, snapshots, host).select(
         "job_id", "language", "scrap_url", "reason", "error_status")
@@ -88,7 +87,7 @@ def validate_scrape_jobs(spark: SparkSession, tables_dir: str, host: str = DEFAU
 def resolve_job_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each job with its language configuration, or known = false."""
     jobs = load(spark, tables_dir, "crawl_jobs")
-    config = broadcast_if_bounded(load(spark, tables_dir, "lang_config").select(
+    config = F.broadcast(load(spark, tables_dir, "lang_config").select(
         "language", "base_name_col", "trans_name_col", F.lit(True).alias("known")))
     return (jobs.join(config, "language", "left")
             .select("job_id", "language", "base_name_col", "trans_name_col",
@@ -247,7 +246,7 @@ def latest_usable_lists(files: DataFrame, languages: DataFrame) -> DataFrame:
 def reseed_from_saved_url_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each configured language's queue rebuilt from its latest usable saved list."""
     jobs = load(spark, tables_dir, "crawl_jobs").select(*LEDGER_COLUMNS)
-    languages = broadcast_if_bounded(load(spark, tables_dir, "lang_config"))
+    languages = F.broadcast(load(spark, tables_dir, "lang_config"))
     links = latest_usable_lists(load(spark, tables_dir, "url_list_files"), languages)
     new_ledger = L.reseed(jobs, links)
     return write_version(new_ledger, f"{out_dir or run_folder(spark, 'reseed_from_saved_url_lists')}/ledger")

@@ -22,9 +22,7 @@ def staged_enrichment(spark: SparkSession, tables_dir: str, out: str) -> DataFra
     steps read the zone, so the distance helper never runs twice for a job."""
     raw = load(spark, tables_dir, "raw_vocab")
     lexicon = load(spark, tables_dir, "lexicon")
-    zone = f"{out}/pre-processed"
-    write_zone(voc.enrich(raw, lexicon), zone, ["language"])
-    return spark.read.parquet(zone).select(*voc.ENRICHED_COLUMNS)
+    return write_zone(voc.enrich(raw, lexicon), f"{out}/pre-processed", ["language"])
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +45,8 @@ def standardise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_model(table: DataFrame, fitted: dict, model_dir: str) -> None:
     """Save the centre table (partitioned by language) and each MLlib model."""
-    table.write.mode("overwrite").partitionBy("language").parquet(f"{model_dir}/centres")
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("language")
+     .parquet(f"{model_dir}/centres"))
     for language, model in fitted.items():
         model.write().overwrite().save(f"{model_dir}/kmeans/language={language}")
 
@@ -65,11 +64,14 @@ def load_model(spark: SparkSession, model_dir: str) -> DataFrame | None:
 
 
 def fit_or_load(spark: SparkSession, points: DataFrame, model_dir: str, max_iter: int = 300) -> DataFrame:
-    """Load the model saved in ``model_dir``; fit and save one when there is none."""
+    """Load the models saved in ``model_dir``; fit and save those of languages without one."""
     saved = load_model(spark, model_dir)
+    missing = points
     if saved is not None:
-        return saved
-    table, fitted = D.fit_models(points, max_iter=max_iter)
+        missing = points.join(F.broadcast(saved.select("language").distinct()), "language", "left_anti")
+        if missing.isEmpty():
+            return saved
+    table, fitted = D.fit_models(missing, max_iter=max_iter)
     save_model(table, fitted, model_dir)
     return load_model(spark, model_dir)
 
@@ -112,10 +114,7 @@ def grade_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or run_folder(spark, "grade_vocabulary")
     enriched = staged_enrichment(spark, tables_dir, out)
     model = load(spark, tables_dir, "difficulty_model")
-    graded = grade(enriched, model)
-    zone = f"{out}/post-processed"
-    write_zone(graded, zone, ["language"])
-    written = spark.read.parquet(zone).select(*GRADED_COLUMNS)
+    written = write_zone(grade(enriched, model), f"{out}/post-processed", ["language"])
     publish(spark, written, store_root or f"{out}/words")
     ledger = load(spark, tables_dir, "crawl_jobs").select(*LEDGER_COLUMNS)
     finished = L.set_status_for_keys(ledger, written, WAITING_AI_PROCESSING, FINISHED)
@@ -131,10 +130,7 @@ def grade_with_fresh_model(spark: SparkSession, tables_dir: str, out_dir: str |
     table, fitted = D.fit_models(points)
     save_model(table, fitted, f"{out}/model")
     model = load_model(spark, f"{out}/model")
-    graded = grade(enriched, model)
-    zone = f"{out}/post-processed"
-    write_zone(graded, zone, ["language"])
-    return spark.read.parquet(zone).select(
+    return write_zone(grade(enriched, model), f"{out}/post-processed", ["language"]).select(
         "language", "scrap_url", "file_name", "staged_date", "translation", "word", "category",
         "cluster", "difficulty")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lexiforge.functions import urls
 from lexiforge.functions.html import links_column, pairs_column
 from lexiforge.operators import ledger as L
-from lexiforge.operators.sizing import broadcast_if_bounded
 from lexiforge.schemas import (DEFAULT_HOST, DEFAULT_PREFIX, ERROR_SCRAPING, LEDGER_COLUMNS, WAITING_PROCESSING,
                                WAITING_SCRAPING)
 from lexiforge.session import run_folder
@@ -74,9 +73,10 @@ def discover(ledger: DataFrame, languages: DataFrame, snapshots: DataFrame) -> t
     """(new ledger, report). Each configured language with a status-200 snapshot of
     its index page and at least one link gets a new queue: one waiting job per link
     of the latest snapshot; every other language is left as it is."""
-    best = L.latest_ok_snapshots(snapshots).where(F.col("html").isNotNull())
-    index = languages.select("language", F.col("crawling_url").alias("url")).join(best, "url", "left")
-    links, _ = page_links(index.where(F.col("snapshot_id").isNotNull()).select("snapshot_id", "url", "html"))
+    wanted = languages.select("language", F.col("crawling_url").alias("url"))
+    best = L.latest_ok_snapshots(snapshots, wanted).where(F.col("html").isNotNull())
+    index = wanted.join(best, "url", "left")
+    links, _ = page_links(best.select("snapshot_id", "url", "html"))  # languages may share an index page
     by_language = index.select("language", "snapshot_id").join(links, "snapshot_id", "left")
     found = by_language.where(F.col("href").isNotNull()).select(
         "language", F.col("href").alias("scrap_url"), "pos")
@@ -92,7 +92,7 @@ def discover_list_urls(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Each configured language's queue rebuilt from its latest index page; written
     as a new ledger version, with a report of languages left unchanged."""
     ledger = load(spark, tables_dir, "crawl_jobs").select(*LEDGER_COLUMNS)
-    languages = broadcast_if_bounded(load(spark, tables_dir, "lang_config"))
+    languages = F.broadcast(load(spark, tables_dir, "lang_config"))
     snapshots = load(spark, tables_dir, "page_snapshots")
     new_ledger, report = discover(ledger, languages, snapshots)
     out = out_dir or run_folder(spark, "discover_list_urls")
@@ -111,7 +111,7 @@ def scrape(ledger: DataFrame, languages: DataFrame, snapshots: DataFrame, run_da
     checked = checked.withColumn(
         "file_name", F.when(F.col("reason").isNull(), urls.staged_file_name("category", run_date, prefix)))
     passing = checked.where(F.col("reason").isNull()).select("language", "scrap_url", "category", "file_name")
-    pages = L.latest_ok_snapshots(snapshots).withColumnRenamed("url", "scrap_url")
+    pages = L.latest_ok_snapshots(snapshots, passing.select(F.col("scrap_url").alias("url"))).withColumnRenamed("url", "scrap_url")
     to_parse = passing.join(pages, "scrap_url").select("language", "scrap_url", "category", "file_name", "html")
     rows, _ = page_pairs(to_parse, ["language", "scrap_url", "category", "file_name"])
     rows = rows.select(*RAW_OUTPUT)
@@ -136,12 +136,12 @@ def scrape_vocabulary(spark: SparkSession, tables_dir: str, run_date: str = "202
     and date), rejected jobs to a rejects table, and only then the new ledger is
     written, with passing jobs waiting for processing and rejected ones in error."""
     ledger = load(spark, tables_dir, "crawl_jobs").select(*LEDGER_COLUMNS)
-    languages = broadcast_if_bounded(load(spark, tables_dir, "lang_config"))
+    languages = F.broadcast(load(spark, tables_dir, "lang_config"))
     snapshots = load(spark, tables_dir, "page_snapshots")
     rows, checked, new_ledger = scrape(ledger, languages, snapshots, run_date, prefix)
     out = out_dir or run_folder(spark, "scrape_vocabulary")
-    write_zone(rows.withColumn("staged_date", F.to_date(F.lit(run_date))), f"{out}/raw-data",
-               ["language", "category", "staged_date"])
+    written = write_zone(rows.withColumn("staged_date", F.to_date(F.lit(run_date))), f"{out}/raw-data",
+                         ["language", "category", "staged_date"])
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejects")
     write_version(new_ledger, f"{out}/ledger")
-    return spark.read.parquet(f"{out}/raw-data").select(*RAW_OUTPUT)
+    return written.select(*RAW_OUTPUT)

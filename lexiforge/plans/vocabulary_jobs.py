@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
 from lexiforge.operators.ranking import top_k_per_group
+from lexiforge.schemas import LEDGER_COLUMNS, WAITING_AI_PROCESSING, WAITING_PROCESSING
 from lexiforge.session import run_folder
 from lexiforge.sources.tables import load
-from lexiforge.sources.zones import write_zone
+from lexiforge.sources.zones import write_version, write_zone
 
 
 def word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,11 +46,18 @@ def clean_raw_rows(spark: SparkSession, tables_dir: str, na_tokens: Sequence[str
     return clean
 
 
-def enrich_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned staged rows with number_char, frequency and similarity_score."""
+def enrich_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned staged rows with number_char, frequency and similarity_score.
+
+    They are written to the pre-processed zone first; then a new ledger version moves the
+    jobs whose files were enriched on to grading."""
     raw = load(spark, tables_dir, "raw_vocab")
     lexicon = load(spark, tables_dir, "lexicon")
-    return voc.enrich(raw, lexicon)
+    out = out_dir or run_folder(spark, "enrich_vocabulary")
+    written = write_zone(voc.enrich(raw, lexicon), f"{out}/pre-processed", ["language"])
+    ledger = load(spark, tables_dir, "crawl_jobs").select(*LEDGER_COLUMNS)
+    write_version(L.set_status_for_files(ledger, written, WAITING_PROCESSING, WAITING_AI_PROCESSING), f"{out}/ledger")
+    return written
 
 
 def top_frequent_words_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -139,13 +148,6 @@ def unknown_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFr
     return ranked.select("language", "rank", "token", "n_words")
 
 
-def enrich_and_stage(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, zone_dir: str) -> DataFrame:
-    """Enrich raw rows and write them to the pre-processed zone; returns the written rows."""
-    enriched = voc.enrich(raw, lexicon)
-    write_zone(enriched, zone_dir, ["language"])
-    return spark.read.parquet(zone_dir)
-
-
 # Reference SQL (DuckDB) for the deterministic vocabulary reports.
 _FILLED = "word <> '' AND translation <> '' AND category <> ''"
 

@@ -17,7 +17,6 @@ ERROR_AI_PROCESSING = "ERROR WHILE AI PROCESSING"
 EASY = "EASY"
 MEDIUM = "MEDIUM"
 HARD = "HARD"
-LABELS_LARGEST_FIRST = (EASY, MEDIUM, HARD)
 
 # Reject reasons of the scrape validation, in the order the checks run.
 LANGUAGE_NOT_FOUND = "language_not_found"

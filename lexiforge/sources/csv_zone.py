@@ -63,7 +63,11 @@ def write_raw_csv(raw: DataFrame, languages: DataFrame, zone: str) -> None:
     written again replaces the previous files of that partition only.
 
     The loop runs over the configured languages (a handful of config rows), each
-    a distributed write with its own header names."""
+    a distributed write with its own header names. Rows of other languages have no
+    column names to be written under, so they are an error."""
+    unknown = raw.join(F.broadcast(languages), "language", "left_anti").select("language").first()
+    if unknown:
+        raise ValueError(f"language {unknown['language']!r} is not configured")
     for row in languages.select("language", "base_name_col", "trans_name_col").collect():
         rows = raw.where(F.col("language") == row["language"]).select(
             "pos", "scrap_url", "file_name", "staged_at",

@@ -12,16 +12,3 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     into the Parquet scan by Catalyst as the caller narrows the frame."""
     prepare(spark)
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).raw_vocab``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return load(self.spark, self.tables_dir, name)

@@ -18,12 +18,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-ZONES = ("raw-data", "pre-processed", "post-processed")
 
 
-def write_zone(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+def write_zone(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Write ``df`` to the zone at ``path`` and return the zone's rows. They are read with the
+    schema of ``df``, so a zone without rows is an empty table."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(path))
+     .partitionBy(*partition_by).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -58,4 +60,4 @@ def write_version(df: DataFrame, root: str) -> DataFrame:
     v = (latest_version(spark, root) or 0) + 1
     path = os.path.join(root, f"version={v}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

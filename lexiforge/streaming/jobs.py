@@ -27,10 +27,13 @@ from lexiforge.schemas import (CORPUS_SCHEMA, DEFAULT_HOST, FINISHED, LEDGER_COL
 from lexiforge.sources.zones import read_latest, write_version
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files landing in ``folder``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+def read_arrivals(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files landing in ``folder``, oldest first; a batch takes all
+    that have arrived, or at most ``max_files_per_trigger``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -164,12 +167,12 @@ def start_scrape_stream(spark: SparkSession, landing: str, targets: DataFrame, o
     static_targets = targets.cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = (batch.where((F.col("http_status") == 200) & F.col("html").isNotNull())
+        pages = (batch.where(F.col("http_status") == 200)  # one without a body still replaces older ones
                  .dropDuplicates(["snapshot_id"]).withColumnRenamed("url", "scrap_url")
                  .join(static_targets, "scrap_url"))
         pages.select("language", "scrap_url", "snapshot_id", "fetched_at").write.mode("overwrite").parquet(
             _batch_path(f"{out}/snapshots", batch_id))
-        rows, _ = page_pairs(pages, ["language", "scrap_url", "category", "snapshot_id"])
+        rows, _ = page_pairs(pages.where(F.col("html").isNotNull()), ["language", "scrap_url", "category", "snapshot_id"])
         rows.write.mode("overwrite").parquet(_batch_path(f"{out}/rows", batch_id))
 
     return _start(read_arrivals(spark, landing, SNAPSHOT_SCHEMA), handle, checkpoint, available_now)
