@@ -11,8 +11,9 @@ Search: registers are banded, and documents that agree on a whole band become ca
 pairs of a large group would be hopeless, so each band compares its documents with one leader only,
 the one that agrees with others most often, which in a group of copies is close to the original.
 Most groups are connected by that. What may still be linked across components is searched again with
-many longer bands, in which only close pairs meet. Candidates that the sketches put far below the
-limit are dropped, and the rest compared on their full sets.
+many longer bands, in which only close pairs meet. Shingles that one document alone has bound what it
+can share with any other, which rules out most copies that are just too different to be linked.
+Candidates that the sketches put far below the limit are dropped, and the rest compared on their full sets.
 """
 
 from __future__ import annotations
@@ -145,6 +146,11 @@ def packed_set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
 
 
+@F.pandas_udf("array<long>")
+def listed_set(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingle_set(t).view(np.int64) for t in texts], dtype=object)
+
+
 @F.pandas_udf(BooleanType())
 def are_linked(a: pd.Series, b: pd.Series) -> pd.Series:
     out = []
@@ -178,18 +184,30 @@ def leader_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members.select("key", "id"), members.join(leaders, "key").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
-def remaining_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+def lone_shingles(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(id, n_alone)``: how many shingles of a document of ``ids`` no other of them has, if any."""
+    shingles = docs.join(ids.select("id"), "id").select("id", F.explode(listed_set("text")).alias("shingle"))
+    return (shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).filter("n = 1")
+            .groupBy("id").agg(F.count("*").alias("n_alone")))
+
+
+def remaining_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of documents that share a band but no component so far, if they share a long band."""
     placed = members.join(groups, members["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     open_docs = materialise(placed.join(open_keys.select("key"), "key").select("id", "component").distinct(), "duplicate-open")
-    keys = (open_docs.join(classes.select("id", "registers"), "id")
-            .select("id", "component", F.explode(band_keys(F.col("registers"), LONG_BAND_PLACES)).alias("key")))
+    # A link still to be found joins two open documents, so both share only what is not theirs alone.
+    bounded = (open_docs.join(classes, "id").join(lone_shingles(open_docs, docs), "id", "left")
+               .withColumn("common", F.col("n_shingles") - F.coalesce("n_alone", F.lit(0)))
+               .filter(100 * F.col("common") >= PERCENT * F.col("n_shingles")))
+    keys = (bounded.select("id", "component", "n_shingles", "common", F.explode(band_keys(F.col("registers"), LONG_BAND_PLACES)).alias("key")))
     keys = materialise(keys, "duplicate-long-bands")
     mixed = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
     keys = materialise(keys.join(mixed, "key"), "duplicate-long-members")
-    left, right = keys.select("key", F.col("id").alias("a"), F.col("component").alias("ca")), keys.select("key", F.col("id").alias("b"), F.col("component").alias("cb"))
-    return left.join(right, "key").filter("ca < cb").select("a", "b").distinct()
+    side = lambda x: keys.select("key", F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", "n_shingles", "common")])
+    both = F.least("common_a", "common_b")
+    may_reach = 100 * both >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - both)
+    return side("a").join(side("b"), "key").filter(F.expr("component_a < component_b") & may_reach).select("a", "b").distinct()
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -204,7 +222,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = materialise(sketches.join(first.select(F.col("first").alias("id"), *same), ["id", *same]).select("id", "n_shingles", "registers").dropDuplicates(["id", "n_shingles"]), "duplicate-classes")
     members, pairs = leader_pairs(classes)
     links = confirmed(pairs, classes, docs)
-    more = confirmed(remaining_pairs(members, classes, connected_components(links)), classes, docs)
+    more = confirmed(remaining_pairs(members, classes, connected_components(links), docs), classes, docs)
     groups = materialise(connected_components(links.union(more)), "duplicate-groups")
     named = materialise(first.join(groups, first["first"] == groups["node"], "left").select(*same, F.coalesce("component", "first").alias("component")), "duplicate-names")
     return sketches.join(named, same, "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
