@@ -228,74 +228,88 @@ def held_out_inertia(points: DataFrame, model: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- silhouette
 
-_BLOCK = 2048
+# Terms of a Chebyshev series on [0, 1]; with lengths at least 1 apart its error is near 1e-15.
+_TERMS = 24
+# Slices of [0, 1] in which points of equal length are sorted, so that no task sorts them all.
+_SLICES = 1024
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _block_distance_sums(qx: pd.Series, qy: pd.Series, rx: pd.Series, ry: pd.Series, rw: pd.Series) -> pd.Series:
-    """For each (query block, target block) row: the weighted distance sums of
-    every query point to the target block, as one numpy matrix product."""
-    out = []
-    for bqx, bqy, brx, bry, brw in zip(qx, qy, rx, ry, rw):
-        bqx, bqy = np.asarray(bqx, dtype=float), np.asarray(bqy, dtype=float)
-        brx, bry = np.asarray(brx, dtype=float), np.asarray(bry, dtype=float)
-        d = np.sqrt((bqx[:, None] - brx[None, :]) ** 2 + (bqy[:, None] - bry[None, :]) ** 2)
-        out.append(d @ np.asarray(brw, dtype=float))
-    return pd.Series(out)
-
-
-def silhouette(points: DataFrame, x: str = "x", y: str = "y", weight: str = "w",
-               block_size: int = _BLOCK) -> DataFrame:
-    """Mean silhouette per language of weighted points (language, cluster, x, y, w)
-    with Euclidean distances.
-
-    Points are cut into blocks of at most ``block_size``; each (query block,
-    target cluster block) pair is one row whose distance sums are a numpy
-    matrix product, so no row per point pair is ever produced. Per point:
-    a = mean distance to the rest of its cluster, b = least mean distance to
-    another non-empty cluster, s = (b - a) / max(a, b), 0 for a lone point.
+def _distance_series(gap: pd.Series, moments: pd.Series) -> pd.Series:
+    """The summed distance from (x, 0) to a group of points at height ``gap``, as a series in x."""
+    angles = np.pi * (np.arange(_TERMS) + 0.5) / _TERMS
+    nodes = (np.cos(angles) + 1) / 2
+    transform = np.cos(np.outer(np.arange(_TERMS), angles)) * 2 / _TERMS
+    transform[0] /= 2
+    kernels = {g: transform @ np.hypot(nodes[:, None] - nodes, g) @ transform.T for g in gap.unique()}
+    return pd.Series([kernels[g] @ np.asarray(m) for g, m in zip(gap, moments)], dtype=object)
+
+
+def silhouette(points: DataFrame, x: str = "x", y: str = "y", weight: str = "w") -> DataFrame:
+    """Mean silhouette per language of weighted points (language, cluster, x, y, w) with Euclidean
+    distances, for x in [0, 1] and whole numbers y.
+
+    The work grows with the number of points, not of pairs. Points of another y are at least 1 away,
+    where the distance is so smooth that a short series in x gives it to double precision: a cluster's
+    points of one y act through a few sums. Among points of the same y the distance is the difference
+    in x, which running sums over sorted x give.
+
+    Per point: a = mean distance to the rest of its cluster, b = least mean distance to another
+    non-empty cluster, s = (b - a) / max(a, b), 0 for a lone point.
     Returns language, n, n_clusters, silhouette (NULL below two clusters)."""
-    pts = points.select("language", F.col("cluster").cast("int").alias("cluster"),
-                        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
-                        F.col(weight).cast("double").alias("w"))
-    pts = pts.groupBy("language", "cluster", "x", "y").agg(F.sum("w").alias("w"))
-    pts = pts.withColumn("_pid", F.xxhash64("language", "cluster", "x", "y"))
-    sizes = pts.groupBy("language").agg(F.count(F.lit(1)).alias("_m"))
-    pts = pts.join(F.broadcast(sizes), "language")
-    pts = pts.withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.col("_m") / block_size)).cast("long"))
-    pts = pts.withColumn("_b", F.pmod(F.col("_pid"), F.col("_blocks"))).cache()
-
-    queries = pts.groupBy("language", "_b").agg(
-        F.collect_list("_pid").alias("qid"), F.collect_list("x").alias("qx"), F.collect_list("y").alias("qy"))
-    refs = pts.groupBy("language", "cluster", "_b").agg(
-        F.collect_list("x").alias("rx"), F.collect_list("y").alias("ry"), F.collect_list("w").alias("rw"))
-    refs = refs.withColumnRenamed("_b", "_rb").withColumnRenamed("cluster", "ref_cluster")
-    pairs = queries.join(refs, "language")
-    sums = pairs.select("language", "ref_cluster", "qid",
-                        _block_distance_sums("qx", "qy", "rx", "ry", "rw").alias("sums"))
-    per_point = (sums.select("language", "ref_cluster", F.explode(F.arrays_zip("qid", "sums")).alias("_z"))
-                 .select("language", "ref_cluster", F.col("_z.qid").alias("_pid"), F.col("_z.sums").alias("s"))
-                 .groupBy("language", "_pid", "ref_cluster").agg(F.sum("s").alias("dist_sum")))
-    cluster_sizes = pts.groupBy("language", "cluster").agg(F.sum("w").alias("n_c"))
-    per_point = per_point.join(F.broadcast(cluster_sizes.withColumnRenamed("cluster", "ref_cluster")),
-                               ["language", "ref_cluster"])
-    me = pts.select("language", "_pid", "cluster", "w")
-    joined = per_point.join(me, ["language", "_pid"])
-    own = F.col("ref_cluster") == F.col("cluster")
-    stats = joined.groupBy("language", "_pid", "cluster", "w").agg(
-        F.max(F.when(own, F.col("dist_sum"))).alias("own_sum"),
-        F.max(F.when(own, F.col("n_c"))).alias("own_n"),
-        F.min(F.when(~own, F.col("dist_sum") / F.col("n_c"))).alias("b"))
-    a = F.col("own_sum") / (F.col("own_n") - 1)
-    s = (F.when(F.col("own_n") <= 1, F.lit(0.0))
-         .when(F.col("b").isNull(), F.lit(None).cast("double"))
-         .when(F.greatest(a, F.col("b")) == 0, F.lit(0.0))
-         .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
-    scored = stats.withColumn("s", s)
-    n_clusters = cluster_sizes.groupBy("language").agg(F.count(F.lit(1)).cast("int").alias("n_clusters"))
-    result = scored.groupBy("language").agg(
-        F.sum("w").cast("long").alias("n"),
-        (F.sum(F.col("w") * F.col("s")) / F.sum("w")).alias("_sil"))
-    result = result.join(n_clusters, "language")
-    return result.select("language", "n", "n_clusters",
-                         F.when(F.col("n_clusters") >= 2, F.col("_sil")).alias("silhouette"))
+    pts = points.select("language", F.col("cluster").cast("int").alias("cluster"), F.col(x).cast("double").alias("x"),
+                        F.col(y).cast("double").alias("y"), F.col(weight).cast("double").alias("w"))
+    pts = (pts.groupBy("language", "cluster", "x", "y").agg(F.sum("w").alias("w"))
+           .withColumn("slice", F.floor(F.col("x") * _SLICES)))
+    clusters = [r["cluster"] for r in pts.select("cluster").distinct().collect()]  # as few as the model has
+
+    def of(cluster: int, value: Column) -> Column:
+        return F.sum(F.when(F.col("cluster") == cluster, value).otherwise(0.0))
+
+    # Same y: weights and weighted x below a point less those above it, first by slice, then within it.
+    w, wx = F.col("w"), F.col("w") * F.col("x")
+    level = Window.partitionBy("language", "y")
+    below = level.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = pts.groupBy("language", "y", "slice").agg(
+        *[of(c, v).alias(f"{name}_{c}") for c in clusters for name, v in (("w", w), ("wx", wx))])
+    slices = slices.select("language", "y", "slice", *[
+        (2 * F.coalesce(F.sum(f"{name}_{c}").over(below), F.lit(0.0)) - F.sum(f"{name}_{c}").over(level)).alias(f"{name}_{c}")
+        for c in clusters for name in ("w", "wx")])
+    inside = Window.partitionBy("language", "y", "slice").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    near = pts.select("*", *[(2 * of(c, v).over(inside)).alias(f"in_{name}_{c}") for c in clusters
+                             for name, v in (("w", w), ("wx", wx))]).join(slices, ["language", "y", "slice"])
+
+    # Another y: one series per (language, y, cluster), from the sums of every other y.
+    angle = F.acos(F.least(F.greatest(2 * F.col("x") - 1, F.lit(-1.0)), F.lit(1.0)))
+    moments = pts.withColumn("angle", angle).groupBy("language", "y", "cluster").agg(
+        F.array(*[F.sum(F.col("w") * F.cos(F.col("angle") * m)) for m in range(_TERMS)]).alias("moments"))
+    others = moments.withColumnRenamed("y", "other")
+    series = (moments.select("language", "y").distinct().join(others, "language").where("y != other")
+              .select("language", "y", "cluster", _distance_series(F.abs(F.col("y") - F.col("other")), "moments").alias("s")))
+    series = series.groupBy("language", "y").agg(*[
+        F.array(*[of(c, F.col("s")[m]) for m in range(_TERMS)]).alias(f"far_{c}") for c in clusters])
+
+    sizes = pts.groupBy("language").agg(F.sum("w").cast("long").alias("n"), F.count_distinct("cluster").cast("int").alias("n_clusters"),
+                                        *[of(c, w).alias(f"n_{c}") for c in clusters])
+    terms = F.transform(F.sequence(F.lit(0), F.lit(_TERMS - 1)), lambda m: F.cos(m * F.col("angle")))
+    joined = (near.join(series, ["language", "y"], "left").join(F.broadcast(sizes), "language")
+              .withColumn("angle", angle).withColumn("terms", terms))
+
+    def distance_sum(c: int) -> Column:
+        same_y = (F.col("x") * (F.col(f"w_{c}") + F.col(f"in_w_{c}")) - F.col(f"wx_{c}") - F.col(f"in_wx_{c}"))
+        far = F.aggregate(F.zip_with(f"far_{c}", "terms", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        return F.greatest(same_y, F.lit(0.0)) + F.coalesce(far, F.lit(0.0))
+
+    scored = joined.select("language", "cluster", "w", "n", "n_clusters", *[f"n_{c}" for c in clusters],
+                           *[distance_sum(c).alias(f"sum_{c}") for c in clusters])
+    none = F.lit(None).cast("double")
+    own_n = F.coalesce(none, *[F.when(F.col("cluster") == c, F.col(f"n_{c}")) for c in clusters])
+    own_sum = F.coalesce(none, *[F.when(F.col("cluster") == c, F.col(f"sum_{c}")) for c in clusters])
+    b = F.least(none, none, *[F.when((F.col("cluster") != c) & (F.col(f"n_{c}") > 0), F.col(f"sum_{c}") / F.col(f"n_{c}"))
+                              for c in clusters])
+    scored = scored.select("language", "w", "n", "n_clusters", own_n.alias("own_n"), b.alias("b"),
+                           F.when(own_n > 1, own_sum / (own_n - 1)).alias("a"))
+    s = (F.when((F.col("own_n") <= 1) | (F.greatest("a", "b") == 0), F.lit(0.0))
+         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")))
+    return (scored.groupBy("language", "n", "n_clusters").agg((F.sum(F.col("w") * s) / F.sum("w")).alias("_s"))
+            .select("language", "n", "n_clusters", F.when(F.col("n_clusters") >= 2, F.col("_s")).alias("silhouette")))

@@ -1,6 +1,7 @@
 """Operators on small rows built here, against hand-computed or brute-force results."""
 
 import math
+import random
 import tempfile
 
 import pytest
@@ -138,13 +139,22 @@ def test_silhouette_matches_brute_force(spark):
            (2, 1.0, 18), (2, 0.95, 19), (2, 0.95, 19), (1, 0.7, 12)]
     df = spark.createDataFrame([("de", c, x, float(y), 1.0) for c, x, y in pts],
                                "language string, cluster int, x double, y double, w double")
-    got = D.silhouette(df, block_size=4).first()
+    got = D.silhouette(df).first()
     assert got["silhouette"] == pytest.approx(brute_silhouette(pts), abs=1e-9)
     assert got["n"] == len(pts) and got["n_clusters"] == 3
     single = D.silhouette(df.where(F.col("cluster") == 0)).first()
     assert single["silhouette"] is None
 
 
+def test_silhouette_of_many_points(spark):
+    rng = random.Random(5)
+    pts = [(rng.randrange(3), rng.choice([0.0, 1.0, 0.5, rng.random()]), rng.randint(1, 12)) for _ in range(300)]
+    pts.append((7, 0.25, 40))  # alone in its cluster
+    df = spark.createDataFrame([("en", c, x, float(y), 1.0) for c, x, y in pts],
+                               "language string, cluster int, x double, y double, w double")
+    assert D.silhouette(df).first()["silhouette"] == pytest.approx(brute_silhouette(pts), abs=1e-9)
+
+
 def test_rankings(spark):
     df = spark.createDataFrame([(g, v) for g in ("a", "b") for v in range(50)] + [("c", 1)], "g string, v int")
     top = top_k_per_group(df, ["g"], [F.col("v").desc()], 3).collect()
