@@ -94,14 +94,15 @@ def grade(enriched: DataFrame, model: DataFrame, short_is_easy: bool = False) ->
     return D.label(assigned, model, short_is_easy).select(*GRADED_COLUMNS)
 
 
-def publish(spark: SparkSession, graded: DataFrame, store_root: str) -> DataFrame:
-    """Replace the published words of every graded (language, scrap_url) by the new
-    rows (a new version of the word store), so a rerun adds nothing."""
+def publish(spark: SparkSession, graded: DataFrame, store_root: str, lists: DataFrame | None = None) -> DataFrame:
+    """Replace the published words of ``lists`` (language, scrap_url; by default those of
+    the graded rows) by the new rows, as a new version of the word store, so a rerun adds
+    nothing. A list in ``lists`` without graded rows loses its words."""
     current = read_latest(spark, store_root)
     if current is None:
         merged = graded
     else:
-        keys = graded.select("language", "scrap_url").distinct()
+        keys = (graded if lists is None else lists).select("language", "scrap_url").distinct()
         merged = current.join(keys, ["language", "scrap_url"], "left_anti").unionByName(graded)
     return write_version(merged, store_root)
 
@@ -183,7 +184,7 @@ def grid_search_difficulty(spark: SparkSession, tables_dir: str, out_dir: str |
     all_points = D.feature_points(enriched).cache()
     for row in best.collect():
         table, fitted = D.fit_models(all_points.where(F.col("language") == row["language"]),
-                                     max_iter=row["_best"], seeds=(seed,))
+                                     max_iter=row["_best"])
         save_model(table, fitted, f"{out}/model/language_best={row['language']}")
     return chosen.select("language", "max_iter", "mean_score", "chosen")
 

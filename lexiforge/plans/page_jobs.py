@@ -33,10 +33,12 @@ def page_links(pages: DataFrame, container: str = "ol", item: str = "li") -> tup
     return links, report
 
 
-def page_pairs(pages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(pairs: keep + pos, translation, word; report: keep + skipped-row counts)."""
+def page_pairs(pages: DataFrame, keep: list[str] | None = None, use_both: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(pairs: keep + pos, translation, word; report: keep + skipped-row counts). With ``use_both``
+    the parsed pages are cached, so that reading both tables parses them once."""
     keep = keep or ["snapshot_id", "url"]
-    parsed = pages.select(*keep, pairs_column(F.col("html")).alias("_p")).cache()
+    parsed = pages.select(*keep, pairs_column(F.col("html")).alias("_p"))
+    parsed = parsed.cache() if use_both else parsed
     pairs = (parsed.select(*keep, F.posexplode("_p.pairs").alias("pos", "_pair"))
              .select(*keep, F.col("pos").cast("int").alias("pos"),
                      F.col("_pair.translation").alias("translation"), F.col("_pair.word").alias("word")))
@@ -63,16 +65,15 @@ def extract_word_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None
     """(translation, word) rows of the first table of every fetched page; skipped
     rows are reported per page."""
     pages = ok_pages(load(spark, tables_dir, "page_snapshots"))
-    pairs, report = page_pairs(pages)
+    pairs, report = page_pairs(pages, use_both=True)
     out = out_dir or run_folder(spark, "extract_word_pairs")
     report.write.mode("overwrite").parquet(f"{out}/skipped_rows")
     return pairs.select("snapshot_id", "url", "pos", "translation", "word")
 
 
-def discover(ledger: DataFrame, languages: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new ledger, report). Each configured language with a status-200 snapshot of
-    its index page and at least one link gets a new queue: one waiting job per link
-    of the latest snapshot; every other language is left as it is."""
+def index_links(languages: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(links: language, scrap_url, pos; report) of the latest status-200 snapshot of each
+    configured language's index page."""
     wanted = languages.select("language", F.col("crawling_url").alias("url"))
     best = L.latest_ok_snapshots(snapshots, wanted).where(F.col("html").isNotNull())
     index = wanted.join(best, "url", "left")
@@ -85,6 +86,13 @@ def discover(ledger: DataFrame, languages: DataFrame, snapshots: DataFrame) -> t
     report = report.withColumn(
         "outcome", F.when(F.col("snapshot_id").isNull(), F.lit("no_index_snapshot"))
         .when(F.col("n_links") == 0, F.lit("no_links")).otherwise(F.lit("reseeded")))
+    return found, report
+
+
+def discover(ledger: DataFrame, languages: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new ledger, report). Each language with links on its index page gets a new queue:
+    one waiting job per link; every other language is left as it is."""
+    found, report = index_links(languages, snapshots)
     return L.reseed(ledger, found), report
 
 

@@ -30,6 +30,14 @@ def run_pipeline(spark: SparkSession, ledger: DataFrame, languages: DataFrame, s
     report.write.mode("overwrite").parquet(f"{out}/discovery_report")
     ledger = write_version(discovered, ledger_root)
 
+    return process_jobs(spark, ledger, languages, snapshots, lexicon, model, f"{out}/words", out, run_date)
+
+
+def process_jobs(spark: SparkSession, ledger: DataFrame, languages: DataFrame, snapshots: DataFrame, lexicon: DataFrame,
+                 model: DataFrame, words: str, out: str, run_date: str) -> DataFrame:
+    """Scrape, enrich, grade and publish every job of ``ledger`` that waits for scraping. The
+    published words are the versioned table ``words``; zones and ledger versions go under ``out``."""
+    ledger_root = f"{out}/ledger"
     rows, checked, scraped_ledger = scrape(ledger, languages, snapshots, run_date)
     staged = (rows.withColumn("staged_date", F.to_date(F.lit(run_date)))
               .withColumn("staged_at", F.to_timestamp(F.lit(run_date))))
@@ -44,7 +52,7 @@ def run_pipeline(spark: SparkSession, ledger: DataFrame, languages: DataFrame, s
     ledger = write_version(L.set_status_for_jobs(ledger, passed, WAITING_PROCESSING, WAITING_AI_PROCESSING), ledger_root)
 
     graded = write_zone(grade(enriched, model), f"{out}/post-processed", ["language"])
-    publish(spark, graded, f"{out}/words")
+    publish(spark, graded, words, passed)
     write_version(L.set_status_for_jobs(ledger, passed, WAITING_AI_PROCESSING, FINISHED), ledger_root)
     return graded
 

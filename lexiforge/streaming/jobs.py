@@ -7,7 +7,8 @@ folder, replaced as a whole if the batch is replayed, which makes a replay a
 no-op. The result tables are views over all batch folders that merge what
 different batches contributed: the smallest pos of a repeated staged row, the
 latest-fetched snapshot of a page, or the running token counts kept in the
-streaming state store.
+streaming state store. The end-to-end job keeps arriving pages the same way and
+then works through the ledger, so pages and jobs may come in any order.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from lexiforge.operators import difficulty as D
 from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
 from lexiforge.plans.lexicon_jobs import corpus_tokens, lexicon_from_counts
-from lexiforge.plans.page_jobs import page_pairs
+from lexiforge.plans.page_jobs import index_links, page_pairs
+from lexiforge.plans.pipeline import process_jobs
 from lexiforge.schemas import (CORPUS_SCHEMA, DEFAULT_HOST, FINISHED, LEDGER_COLUMNS, RAW_SCHEMA, SNAPSHOT_SCHEMA,
                                STAGED_KEY, WAITING_AI_PROCESSING, WAITING_SCRAPING)
+from lexiforge.session import run_folder
 from lexiforge.sources.zones import read_latest, write_version
 
 
@@ -160,74 +163,79 @@ def scrape_targets(jobs: DataFrame, languages: DataFrame, host: str = DEFAULT_HO
             .where(urls.has_category("category")))
 
 
-def start_scrape_stream(spark: SparkSession, landing: str, targets: DataFrame, out: str, checkpoint: str,
+def start_scrape_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, host: str = DEFAULT_HOST,
                         available_now: bool = True) -> StreamingQuery:
-    """Extract word pairs from arriving snapshots of the target pages. Each batch
-    records which snapshots it saw (even pages without a table) and their rows."""
-    static_targets = targets.cache()
-
+    """Extract word pairs from arriving pages of the allowed site. Each batch records which
+    snapshots it saw (even pages without a table) and their rows. Pages are kept whether or
+    not a job asks for them yet, so a job queued later finds its words."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = (batch.where(F.col("http_status") == 200)  # one without a body still replaces older ones
-                 .dropDuplicates(["snapshot_id"]).withColumnRenamed("url", "scrap_url")
-                 .join(static_targets, "scrap_url"))
-        pages.select("language", "scrap_url", "snapshot_id", "fetched_at").write.mode("overwrite").parquet(
+        pages = (batch.where((F.col("http_status") == 200) & urls.allowed_url("url", host))
+                 .dropDuplicates(["snapshot_id"]).withColumnRenamed("url", "scrap_url"))
+        pages.select("scrap_url", "snapshot_id", "fetched_at").write.mode("overwrite").parquet(
             _batch_path(f"{out}/snapshots", batch_id))
-        rows, _ = page_pairs(pages.where(F.col("html").isNotNull()), ["language", "scrap_url", "category", "snapshot_id"])
+        rows, _ = page_pairs(pages.where(F.col("html").isNotNull()), ["scrap_url", "snapshot_id"])
         rows.write.mode("overwrite").parquet(_batch_path(f"{out}/rows", batch_id))
 
     return _start(read_arrivals(spark, landing, SNAPSHOT_SCHEMA), handle, checkpoint, available_now)
 
 
-def scraped_view(spark: SparkSession, out: str) -> DataFrame:
-    """Rows of each target page's latest-fetched snapshot seen so far (ties:
-    highest snapshot_id), whatever order the snapshots arrived in."""
+def scraped_view(spark: SparkSession, out: str, targets: DataFrame) -> DataFrame:
+    """Rows of each target list's latest-fetched snapshot seen so far (ties: highest
+    snapshot_id), whatever order the snapshots arrived in."""
     seen = _read_batches(spark, f"{out}/snapshots")
     rows = _read_batches(spark, f"{out}/rows")
-    latest = (seen.groupBy("language", "scrap_url")
-              .agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_l"))
-              .select("language", "scrap_url", F.col("_l.snapshot_id").alias("snapshot_id")))
-    chosen = rows.dropDuplicates(["snapshot_id", "language", "scrap_url", "pos"]).join(
-        latest, ["language", "scrap_url", "snapshot_id"])
+    latest = (seen.groupBy("scrap_url").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_l"))
+              .select("scrap_url", F.col("_l.snapshot_id").alias("snapshot_id")))
+    chosen = (rows.join(latest, ["scrap_url", "snapshot_id"]).dropDuplicates(["snapshot_id", "scrap_url", "pos"])
+              .join(targets, "scrap_url"))
     return chosen.select("language", "scrap_url", "pos", "translation", "word", "category")
 
 
 # --------------------------------------------------------------------------- end to end
 
 
-def start_vocabulary_stream(spark: SparkSession, landing: str, jobs: DataFrame, languages: DataFrame,
-                            lexicon: DataFrame, model: DataFrame, out: str, checkpoint: str,
-                            run_date: str = "2026-06-01", available_now: bool = True) -> StreamingQuery:
-    """From arriving snapshots to published, labelled words: each batch scrapes the
-    waiting jobs whose pages arrived, enriches and grades those rows with the
-    frozen model, and replaces the published words of the (language, scrap_url)
-    it graded."""
-    targets = scrape_targets(jobs, languages).cache()
-    frozen = model.cache()
-
+def start_page_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep every successfully fetched page that arrives, for ``process_arrivals``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = (batch.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-                 .dropDuplicates(["snapshot_id"]).withColumnRenamed("url", "scrap_url")
-                 .join(targets, "scrap_url"))
-        seen = pages.select("language", "scrap_url", "snapshot_id", "fetched_at")
-        seen.write.mode("overwrite").parquet(_batch_path(f"{out}/snapshots", batch_id))
-        rows, _ = page_pairs(pages, ["language", "scrap_url", "category", "snapshot_id"])
-        staged = (rows.withColumn("file_name", urls.staged_file_name("category", run_date, "vocab"))
-                  .withColumn("staged_date", F.to_date(F.lit(run_date))))
-        enriched = _enriched_batch(staged, lexicon, ("snapshot_id",))
-        graded = D.label(D.assign(enriched, frozen), frozen)
-        graded.write.mode("overwrite").parquet(_batch_path(f"{out}/graded", batch_id))
+        batch.where(F.col("http_status") == 200).write.mode("overwrite").parquet(_batch_path(f"{out}/pages", batch_id))
 
     return _start(read_arrivals(spark, landing, SNAPSHOT_SCHEMA), handle, checkpoint, available_now)
 
 
-def published_view(spark: SparkSession, out: str) -> DataFrame:
-    """Published words: for each (language, scrap_url) the graded rows of its
-    latest-fetched snapshot."""
-    seen = _read_batches(spark, f"{out}/snapshots")
-    graded = _read_batches(spark, f"{out}/graded")
-    latest = (seen.groupBy("language", "scrap_url")
-              .agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_l"))
-              .select("language", "scrap_url", F.col("_l.snapshot_id").alias("snapshot_id")))
-    chosen = graded.join(latest, ["language", "scrap_url", "snapshot_id"])
-    merged = merge_staged(chosen, ["number_char", "frequency", "similarity_score", "cluster", "difficulty"])
-    return merged.select(*voc.ENRICHED_COLUMNS, "cluster", "difficulty")
+def process_arrivals(spark: SparkSession, jobs: DataFrame, languages: DataFrame, lexicon: DataFrame, model: DataFrame,
+                     out: str, run_date: str = "2026-06-01") -> DataFrame:
+    """Carry new pages and jobs on to published, labelled words; returns all published words.
+
+    New links of index pages and new rows of ``jobs`` join the queue. Jobs waiting for scraping
+    are processed once their page is there and wait until then. Lists whose page has arrived
+    anew since they were published are done again. Words and ledger versions are written before
+    the table of processed snapshots, so a run that was cut short is repeated, not skipped."""
+    pages = _read_batches(spark, f"{out}/pages")
+    pages = spark.createDataFrame([], SNAPSHOT_SCHEMA) if pages is None else pages.select(*SNAPSHOT_SCHEMA.names)
+    ledger = read_latest(spark, f"{out}/ledger")
+    jobs = jobs.select(*LEDGER_COLUMNS)
+    ledger = jobs if ledger is None else L.insert_missing(ledger, jobs)
+    found, _ = index_links(languages, pages)
+    ledger = L.insert_missing(ledger, found)
+
+    latest = (pages.groupBy(F.col("url").alias("scrap_url")).agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_l"))
+              .select("scrap_url", F.col("_l.snapshot_id").alias("snapshot_id")))
+    done = read_latest(spark, f"{out}/processed")
+    if done is not None:
+        changed = done.join(latest.withColumnRenamed("snapshot_id", "newest"), "scrap_url").where("newest != snapshot_id")
+        ledger = L.set_status_for_keys(ledger, changed, FINISHED, WAITING_SCRAPING)
+    ledger = write_version(ledger, f"{out}/ledger")
+
+    waiting = ledger.where(F.col("status") == WAITING_SCRAPING)
+    ready = waiting.join(latest, "scrap_url", "left_semi").select(*LEDGER_COLUMNS)
+    if not ready.isEmpty():
+        others = ledger.join(ready.select("job_id"), "job_id", "left_anti").select(*LEDGER_COLUMNS)
+        run = run_folder(spark, "arrivals")
+        process_jobs(spark, ready, languages, pages, lexicon, model, f"{out}/words", run, run_date)
+        write_version(read_latest(spark, f"{run}/ledger").unionByName(others), f"{out}/ledger")
+        handled = ready.select("language", "scrap_url").distinct().join(latest, "scrap_url").select("language", "scrap_url", "snapshot_id")
+        if done is not None:
+            handled = handled.unionByName(done.join(handled, ["language", "scrap_url"], "left_anti"))
+        write_version(handled, f"{out}/processed")
+    return read_latest(spark, f"{out}/words")
