@@ -23,7 +23,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from lexiforge.llm.common import Memo, ascii_lower_bytes, materialise, read_table
 from lexiforge.llm.components import connected_components
@@ -146,7 +146,7 @@ def packed_set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def listed_set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(t).view(np.int64) for t in texts], dtype=object)
 
