@@ -10,6 +10,9 @@ The network is trained by truncated backpropagation: gradients stop at the windo
 does not. Scoring carries the state through all windows too, so a long document's probability is that
 of the whole document.
 
+It learns from every training document. They are dealt into shares of similar size by hash. In each pass
+every share goes on from the same weights in a task of its own, and the next pass begins at their average.
+
 The counts come from all training documents. They are too many to hand to every task, so only the
 frequent words travel to the text, and the rare words of a text travel to their counts.
 """
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zlib
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +39,10 @@ CLASSES, CLASS_SIZE = 16, 16
 SINGLE = 128
 HIDDEN = 16
 WINDOW, LANES, EPOCHS, RATE = 32, 64, 4, 0.01
-#: The network is fitted on so many training documents at most, chosen by hash, with their whole texts.
-MOST_TRAINING_DOCS = 1500
+#: Training tokens that one task takes, about: enough for a thousand updates between two averages.
+SHARE_TOKENS = 2_000_000
+#: Shares that are averaged in one task before the driver gets the result.
+AVERAGED = 32
 UNSEEN = 0.1
 
 
@@ -126,39 +132,40 @@ class GatedModel:
                 grad["members"][g], grad["member_bias"][g] = flat[at].T @ error, error.sum(axis=0)
                 back[at] += error @ w["members"][g].T
         back = back.reshape(len(symbols), -1, HIDDEN)
-        later = np.zeros_like(h)
+        later, inner, outer = np.zeros_like(h), [], []
         for t in range(len(symbols) - 1, -1, -1):
             reset, update, new, recurrent = kept[t]
             d_new = later * (1 - update) * (1 - new * new)
             d_update = later * (states[t] - new) * update * (1 - update)
             d_reset = d_new * recurrent * reset * (1 - reset)
-            np.add.at(grad["inputs"], symbols[t], np.concatenate([d_reset, d_update, d_new], axis=1))
-            d_sums = np.concatenate([d_reset, d_update, d_new * reset], axis=1)
-            grad["state"] += states[t].T @ d_sums
-            later = (later * update + d_sums @ w["state"].T + back[t]) * ~starts[t][:, None]
+            outer.append(np.concatenate([d_reset, d_update, d_new], axis=1))
+            inner.append(np.concatenate([d_reset, d_update, d_new * reset], axis=1))
+            later = (later * update + inner[-1] @ w["state"].T + back[t]) * ~starts[t][:, None]
+        grad["state"] = flat.T @ np.concatenate(inner[::-1])
+        order = np.argsort(target, kind="stable")
+        found, first = np.unique(target[order], return_index=True)
+        grad["inputs"][found] = np.add.reduceat(np.concatenate(outer[::-1])[order], first)
         return {k: v / target.size for k, v in grad.items()}, h
 
-    def fit(self, documents: list[np.ndarray]) -> None:
-        """Adam over ``EPOCHS`` passes. The documents follow each other in ``LANES`` lanes."""
+    def fit_pass(self, documents: list[np.ndarray], done: int, first: dict[str, np.ndarray], second: dict[str, np.ndarray]) -> None:
+        """One pass of Adam after ``done`` others, with its moments ``first`` and ``second``. The documents
+        follow each other in ``LANES`` lanes; the first ones also fill the end of the last lane."""
         flow = np.concatenate(documents)
         starts = np.zeros(len(flow), bool)
         starts[np.cumsum([0, *map(len, documents[:-1])])] = True
         lanes = min(LANES, len(flow))
-        steps = len(flow) // lanes
-        flow, starts = flow[:steps * lanes].reshape(lanes, steps).T, starts[:steps * lanes].reshape(lanes, steps).T.copy()
+        steps = -(-len(flow) // lanes)
+        flow, starts = (np.resize(x, steps * lanes).reshape(lanes, steps).T.copy() for x in (flow, starts))
         starts[0] = True
-        first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        n, total = 0, EPOCHS * -(-steps // WINDOW)
-        for _ in range(EPOCHS):
-            h = np.zeros((lanes, HIDDEN), np.float32)
-            for t in range(0, steps, WINDOW):
-                grad, h = self.gradients(h, flow[t:t + WINDOW], starts[t:t + WINDOW])
-                n += 1
-                rate = RATE * (1 - 0.9 * n / total)
-                for k, g in grad.items():
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.weights[k] -= (rate * (first[k] / (1 - 0.9 ** n)) / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-6)).astype(np.float32)
+        windows = -(-steps // WINDOW)
+        h = np.zeros((lanes, HIDDEN), np.float32)
+        for n, t in enumerate(range(0, steps, WINDOW), done * windows + 1):
+            grad, h = self.gradients(h, flow[t:t + WINDOW], starts[t:t + WINDOW])
+            rate = RATE * (1 - 0.9 * n / (EPOCHS * windows))
+            for k, g in grad.items():
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.01 * (g * g - second[k])
+                self.weights[k] -= (rate * (first[k] / (1 - 0.9 ** n)) / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-6)).astype(np.float32)
 
     def score(self, documents: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each document's symbols. All documents advance together, the
@@ -212,17 +219,72 @@ def symbol_totals(vocabulary: Vocabulary):
     return total
 
 
-def train(vocabulary: Vocabulary):
+def encode(vocabulary: Vocabulary):
+    """The symbols of each document, one byte each."""
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            symbols = [vocabulary.symbols_at(vocabulary.places(tokens_of(t))).astype(np.uint8).tobytes() for t in batch["text"]]
+            yield pd.DataFrame({"place": batch["place"], "symbols": symbols})
+
+    return encoded
+
+
+def packed(parts: list[dict[str, np.ndarray]]) -> np.ndarray:
+    return np.concatenate([v.ravel() for part in parts for v in part.values()])
+
+
+def unpacked(state: np.ndarray) -> list[dict[str, np.ndarray]]:
+    """Weights and both moments from one row of numbers."""
+    parts, at = [], 0
+    for _ in range(3):
+        parts.append({})
+        for name, like in GatedModel().weights.items():
+            parts[-1][name] = state[at:at + like.size].reshape(like.shape).astype(np.float32)
+            at += like.size
+    return parts
+
+
+def train_share(state: np.ndarray, done: int):
+    """One pass over the documents of a share, from ``state`` on."""
+
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts = pd.concat([*batches]).sort_values("place")["text"]
-        model = GatedModel()
-        if len(texts):
-            model.fit([vocabulary.symbols_at(vocabulary.places(tokens_of(t))) for t in texts])
-        yield pd.DataFrame({"name": list(model.weights), "data": [v.tobytes() for v in model.weights.values()]})
+        rows = pd.concat([pd.DataFrame({"place": [], "symbols": []}), *(b for b in batches if len(b))])
+        if len(rows):
+            documents = [np.frombuffer(x, np.uint8).astype(np.int64) for x in rows.sort_values(["place", "symbols"])["symbols"]]
+            model = GatedModel()
+            model.weights, first, second = unpacked(state)
+            model.fit_pass(documents, done, first, second)
+            share = TaskContext.get().partitionId()
+            yield pd.DataFrame({"share": [share], "team": [share // AVERAGED], "n": [sum(map(len, documents))], "state": [packed([model.weights, first, second]).tobytes()]})
 
     return fit
 
 
+def average(shares: pd.DataFrame) -> pd.DataFrame:
+    """One row for all, in which each share counts by its tokens."""
+    total, n = 0.0, shares["n"].sum()
+    for row in shares.sort_values("share").itertuples():
+        total = total + np.frombuffer(row.state, np.float32) * (row.n / n)
+    return pd.DataFrame({"share": [shares["share"].min()], "team": [0], "n": [n], "state": [total.astype(np.float32).tobytes()]})
+
+
+def train(training: DataFrame, vocabulary: Vocabulary, n_tokens: int) -> GatedModel:
+    """The network after ``EPOCHS`` passes over all of ``training`` (doc_id, text)."""
+    symbols = materialise(training.select(F.xxhash64("doc_id").alias("place"), "text").mapInPandas(encode(vocabulary), "place long, symbols binary"), "model-symbols")
+    shares = -(-max(n_tokens, 1) // SHARE_TOKENS)
+    dealt = symbols.repartitionById(shares, F.pmod("place", F.lit(shares)).cast("int"))
+    columns, model = "share long, team long, n long, state binary", GatedModel()
+    nothing = {k: np.zeros_like(v) for k, v in model.weights.items()}
+    state = packed([model.weights, nothing, nothing])
+    for done in range(EPOCHS):
+        teams = dealt.mapInPandas(train_share(state, done), columns).groupBy("team").applyInPandas(average, columns).toPandas()
+        if len(teams):
+            state = np.frombuffer(average(teams)["state"][0], np.float32)
+    model.weights = unpacked(state)[0]
+    return model
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for ``docs`` (doc_id,
     text): log10 probabilities by word counts alone and by the model.
@@ -243,12 +305,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     room = totals[:, 0] + UNSEEN * (totals[:, 1] + (np.arange(len(totals)) >= SINGLE))
     shares = np.log10(np.maximum(room, UNSEEN))
 
-    order = F.xxhash64("doc_id")
-    chosen = materialise(training.select("doc_id", order.alias("place")).orderBy("place", "doc_id").limit(MOST_TRAINING_DOCS).distinct(), "model-sample")
-    fitted = training.join(F.broadcast(chosen), "doc_id").select("place", "text").repartition(1).mapInPandas(train(vocabulary), "name string, data binary")  # at most MOST_TRAINING_DOCS rows
-    model = GatedModel()
-    for row in fitted.collect():
-        model.weights[row.name] = np.frombuffer(row.data, np.float32).reshape(model.weights[row.name].shape)
+    model = train(training, vocabulary, all_tokens)
     shared = spark.sparkContext.broadcast((vocabulary.symbols, [*vocabulary], known, shares, model.weights))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

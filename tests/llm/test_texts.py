@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from helpers import documents, folder_with, prose
+from pyspark.sql import functions as F
 
 from lexiforge.llm import language_id, language_model, quality_rules, token_counts
 
@@ -79,6 +80,17 @@ def test_language_model_beats_word_counts_on_held_out_documents(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_learns_from_every_training_document(spark, monkeypatch):
+    # The last documents in hash order have words of their own.
+    monkeypatch.setattr(language_model, "SHARE_TOKENS", 40_000)
+    order = [r.id for r in spark.range(3400).orderBy(F.xxhash64("id")).collect()]
+    words, rng = [f"w{chr(97 + i)}" for i in range(20)], random.Random(1)
+    texts = [(i, " ".join(rng.choices(words[:10] if n < 1700 else words[10:], k=40))) for n, i in enumerate(order)]
+    out = [r for r in language_model.score_documents(documents(spark, texts)).collect() if r.held_out]
+    for half in (set(order[:1700]), set(order[1700:])):
+        assert sum(r.score - r.base_score for r in out if r.doc_id in half) > 0
+
+
 def test_gradients_match_small_steps():
     model, rng = language_model.GatedModel(), np.random.default_rng(1)
     model.weights = {k: v.astype(np.float64) * 3 for k, v in model.weights.items()}
