@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, from HyperMinHash sketches and exact comparisons.
 
-A document is the set of its five-word shingles; two are linked if their sets share at least 85% of
-what they have together. Documents with equal sets are one class, and only classes are compared.
+A document is the set of its five-word shingles; two are linked if their sets share at least a given
+percentage of what they have together. Documents with equal sets are one class, and only classes are compared.
 
 Sketch: hashes fall into buckets, and a bucket keeps its smallest hash in 16 bits, as the number of
 leading zeros and ten bits of mantissa. Two documents agree in a bucket with a probability of their
@@ -29,16 +29,16 @@ from lexiforge.llm.common import Memo, ascii_lower_bytes, materialise, read_tabl
 from lexiforge.llm.components import connected_components
 
 SHINGLE = 5
-PERCENT = 85
+#: The limit for a report of near-duplicates, and the wider one for cleaning a corpus.
+PERCENT, CLEANING_PERCENT = 85, 80
 REGISTERS = 128
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
-#: A pair at the limit is missed by all of these bands with a probability under 1e-6.
-BANDS, BAND_ROWS = 32, 6
-#: The same for the second search, where a pair with a similarity of 0.6 rarely meets.
-LONG_BANDS, LONG_ROWS = 256, 16
-#: Estimates this far below the limit (four deviations) rule a pair out.
-MARGIN = 4 * (0.85 * 0.15 / REGISTERS) ** 0.5
+#: How many bands each search has, and the chance with which a pair at the limit agrees on one of them.
+BANDS, BAND_CHANCE = 32, 0.37
+LONG_BANDS, LONG_CHANCE = 256, 0.074
+#: Estimates so many deviations below the limit rule a pair out.
+DEVIATIONS = 4
 
 SKETCH = StructType([*[StructField(name, LongType()) for name in ("n_shingles", "set_a", "set_b")], StructField("registers", BinaryType())])
 
@@ -92,8 +92,24 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 
 BORROWING = [np.random.default_rng(i).permutation(REGISTERS) for i in range(200)]
-LONG_BAND_PLACES = np.stack([np.random.default_rng(1000 + i).permutation(REGISTERS)[:LONG_ROWS] for i in range(LONG_BANDS)])
-BAND_PLACES = np.stack([np.random.default_rng(5000 + i).permutation(REGISTERS)[:BAND_ROWS] for i in range(BANDS)])
+
+
+def band_places(percent: int) -> np.ndarray:
+    """The registers of each band of the first search."""
+    rows = int(np.log(BAND_CHANCE) / np.log(percent / 100))
+    return np.stack([np.random.default_rng(5000 + i).permutation(REGISTERS)[:rows] for i in range(BANDS)])
+
+
+def long_band_places(percent: int) -> np.ndarray:
+    """The registers of each band of the second search."""
+    rows = int(np.log(LONG_CHANCE) / np.log(percent / 100))
+    return np.stack([np.random.default_rng(1000 + i).permutation(REGISTERS)[:rows] for i in range(LONG_BANDS)])
+
+
+def lowest_estimate(percent: int) -> float:
+    """Pairs with a lower estimate are not compared."""
+    limit = percent / 100
+    return limit - DEVIATIONS * (limit * (1 - limit) / REGISTERS) ** 0.5
 
 
 def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -137,8 +153,8 @@ def band_keys(column: Column, places: np.ndarray) -> Column:
 
 
 @F.pandas_udf(BooleanType())
-def may_be_linked(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
-    return pd.Series(estimate(unpack(a), unpack(b), size_a.to_numpy(), size_b.to_numpy()) >= PERCENT / 100 - MARGIN)
+def may_be_linked(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series, lowest: pd.Series) -> pd.Series:
+    return pd.Series(estimate(unpack(a), unpack(b), size_a.to_numpy(), size_b.to_numpy()) >= lowest.to_numpy())
 
 
 @F.pandas_udf(BinaryType())
@@ -152,30 +168,31 @@ def listed_set(texts: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(BooleanType())
-def are_linked(a: pd.Series, b: pd.Series) -> pd.Series:
+def are_linked(a: pd.Series, b: pd.Series, percent: pd.Series) -> pd.Series:
     out = []
-    for x, y in zip(a, b):
+    for x, y, least in zip(a, b, percent):
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
         both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+        out.append(100 * both >= least * (len(x) + len(y) - both))
     return pd.Series(out, dtype=bool)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of ``pairs`` that are linked: by estimate first, then on full sets."""
     of = lambda side: classes.select(F.col("id").alias(side), F.col("registers").alias(f"registers_{side}"), F.col("n_shingles").alias(f"n_{side}"))
     likely = (pairs.join(of("a"), "a").join(of("b"), "b")
-              .filter((100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & may_be_linked("registers_a", "registers_b", "n_a", "n_b")))
+              .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                      & may_be_linked("registers_a", "registers_b", "n_a", "n_b", F.lit(lowest_estimate(percent)))))
     likely = materialise(likely.select("a", "b"), "duplicate-candidates")
     wanted = materialise(likely.select("a").union(likely.select("b")).distinct().withColumnRenamed("a", "id"), "duplicate-wanted")
     sets = materialise(docs.join(wanted, "id").select("id", packed_set("text").alias("set")), "duplicate-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"))
-    return materialise(likely.join(side("a"), "a").join(side("b"), "b").filter(are_linked("set_a", "set_b")).select("a", "b").distinct(), "duplicate-links")
+    return materialise(likely.join(side("a"), "a").join(side("b"), "b").filter(are_linked("set_a", "set_b", F.lit(percent))).select("a", "b").distinct(), "duplicate-links")
 
 
-def leader_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def leader_pairs(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The members ``(key, id)`` of each band with several documents, and each with its leader."""
-    banded = classes.select("id", F.explode(band_keys(F.col("registers"), BAND_PLACES)).alias("key"))
+    banded = classes.select("id", F.explode(band_keys(F.col("registers"), band_places(percent))).alias("key"))
     banded = materialise(banded, "duplicate-bands")
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialise(banded.join(shared, "key"), "duplicate-members")
@@ -191,7 +208,7 @@ def lone_shingles(ids: DataFrame, docs: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.count("*").alias("n_alone")))
 
 
-def remaining_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+def remaining_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents that share a band but no component so far, if they share a long band."""
     placed = members.join(groups, members["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
@@ -199,19 +216,20 @@ def remaining_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, d
     # A link still to be found joins two open documents, so both share only what is not theirs alone.
     bounded = (open_docs.join(classes, "id").join(lone_shingles(open_docs, docs), "id", "left")
                .withColumn("common", F.col("n_shingles") - F.coalesce("n_alone", F.lit(0)))
-               .filter(100 * F.col("common") >= PERCENT * F.col("n_shingles")))
-    keys = (bounded.select("id", "component", "n_shingles", "common", F.explode(band_keys(F.col("registers"), LONG_BAND_PLACES)).alias("key")))
+               .filter(100 * F.col("common") >= percent * F.col("n_shingles")))
+    keys = (bounded.select("id", "component", "n_shingles", "common", F.explode(band_keys(F.col("registers"), long_band_places(percent))).alias("key")))
     keys = materialise(keys, "duplicate-long-bands")
     mixed = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
     keys = materialise(keys.join(mixed, "key"), "duplicate-long-members")
     side = lambda x: keys.select("key", F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", "n_shingles", "common")])
     both = F.least("common_a", "common_b")
-    may_reach = 100 * both >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - both)
+    may_reach = 100 * both >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - both)
     return side("a").join(side("b"), "key").filter(F.expr("component_a < component_b") & may_reach).select("a", "b").distinct()
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``(id, n_shingles, component)`` for each row of ``docs`` (id long, text).
+def duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
+    """``(id, n_shingles, component)`` for each row of ``docs`` (id long, text). Documents are linked from
+    a similarity of ``percent`` on.
 
     ``component`` is the smallest id that links lead to, the row's own included. Null and wordless
     texts have no shingles and no links. Rows with one id count as one document.
@@ -220,9 +238,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     same = ["set_a", "set_b", "n_shingles"]
     first = materialise(sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first")), "duplicate-classes")
     classes = materialise(sketches.join(first.select(F.col("first").alias("id"), *same), ["id", *same]).select("id", "n_shingles", "registers").dropDuplicates(["id", "n_shingles"]), "duplicate-classes")
-    members, pairs = leader_pairs(classes)
-    links = confirmed(pairs, classes, docs)
-    more = confirmed(remaining_pairs(members, classes, connected_components(links), docs), classes, docs)
+    members, pairs = leader_pairs(classes, percent)
+    links = confirmed(pairs, classes, docs, percent)
+    more = confirmed(remaining_pairs(members, classes, connected_components(links), docs, percent), classes, docs, percent)
     groups = materialise(connected_components(links.union(more)), "duplicate-groups")
     named = materialise(first.join(groups, first["first"] == groups["node"], "left").select(*same, F.coalesce("component", "first").alias("component")), "duplicate-names")
     return sketches.join(named, same, "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
@@ -232,7 +250,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of each group, and all that have no duplicates, with
     the columns they came with. Rows without a doc_id are kept."""
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"))
-    found = duplicate_groups(docs.select(docs["doc_id"].alias("id"), docs["text"].alias("text")))
+    found = duplicate_groups(docs.select(docs["doc_id"].alias("id"), docs["text"].alias("text")), CLEANING_PERCENT)
     dropped = materialise(found.filter("component != id").select("id").distinct(), "duplicate-dropped")
     return rows.join(dropped, "id", "left_anti").select("row.*")
 
@@ -240,5 +258,5 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of every document, and whether it is the one to keep."""
     docs = read_table(spark, tables_dir, "documents")
-    return duplicate_groups(docs.select(F.col("doc_id").alias("id"), "text")).select(
+    return duplicate_groups(docs.select(F.col("doc_id").alias("id"), "text"), PERCENT).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))

@@ -38,6 +38,15 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_cleaning_drops_copies_from_80_percent_on(spark):
+    rows = [(i, edited(prose(i // 2, 200), 4 * (i % 2), i)) for i in range(60)]
+    sets = [shingles(t) for _, t in rows]
+    similarity = [len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    assert sum(0.8 <= x < 0.85 for x in similarity) >= 10
+    kept = {r.doc_id for r in near_duplicates.keep_one_of_each_group(documents(spark, rows)).collect()}
+    assert kept == {i for i, _ in rows if i % 2 == 0 or similarity[i // 2] < 0.8}
+
+
 def test_sketches_estimate_similarity():
     texts = [prose(1, 400), edited(prose(1, 400), 8, 1)]
     a, b = map(near_duplicates.shingle_set, texts)
