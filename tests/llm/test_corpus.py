@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import random
 
 import numpy as np
+import pytest
 from helpers import documents, folder_with, prose
 
 import corpus_pipeline
@@ -47,6 +49,22 @@ def test_cleaning_drops_copies_from_80_percent_on(spark):
     assert kept == {i for i, _ in rows if i % 2 == 0 or similarity[i // 2] < 0.8}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("search", ["band_places", "long_band_places"])
+def test_pairs_at_the_limit_share_a_band(search, percent):
+    places, size, rng = getattr(near_duplicates, search)(percent), near_duplicates.REGISTERS, np.random.default_rng(2)
+    in_band = np.zeros((size, len(places)), np.float32)
+    for i, place in enumerate(places):
+        in_band[place, i] = 1
+    missed = 0.0
+    for n in range(size + 1):  # registers that differ
+        chance = math.comb(size, n) * (1 - percent / 100) ** n * (percent / 100) ** (size - n)
+        if chance > 1e-12:
+            differ = (rng.random((1500, size)).argsort(axis=1).argsort(axis=1) < n).astype(np.float32)
+            missed += chance * ((differ @ in_band).min(axis=1) > 0).mean()
+    assert missed < 1e-6
+
+
 def test_sketches_estimate_similarity():
     texts = [prose(1, 400), edited(prose(1, 400), 8, 1)]
     a, b = map(near_duplicates.shingle_set, texts)
