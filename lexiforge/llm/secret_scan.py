@@ -1,6 +1,7 @@
 """Find credentials in documents, with a random forest that sorts out the false positives.
 
-A wide net catches every long run of letters and digits. Most of what it catches is harmless: numbers,
+A wide net catches every long run of letters and digits, and whatever is assigned to a name such as
+``password``, of any length and with any characters. Most of what it catches is harmless: numbers,
 identifiers, odd words. A random forest decides, from the candidate's length, the changes between
 letters and digits in it, how evenly its characters are spread, how much of it is ordinary words, the
 file it is in and the words around it.
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 
 from lexiforge.llm.common import materialise, read_table
 
-#: Shorter values are not looked at: they drown in ordinary words.
+#: Shorter values are only looked at after the name of a credential: they drown in ordinary words.
 MIN_LENGTH = 16
-CANDIDATE = r"[A-Za-z0-9_+/=.-]{16,}"
-#: A candidate with up to 40 characters before it and 20 after it. The look-behind leaves the text before
-#: a candidate to its neighbour.
-IN_CONTEXT = r"(?s)(?<![A-Za-z0-9_+/=.-])(?<=((?:^|.).{0,39}))([A-Za-z0-9_+/=.-]{16,})(?=(.{0,20}))"
-NAMES = r"(?i)\b(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)\b"
-ASSIGNED = r"(?i)\b(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)\b[\"']?\s*[:=]\s*[\"']?$"
+#: An equals sign belongs to a run only as padding at its end; elsewhere it parts a name from its value.
+CANDIDATE = r"()([A-Za-z0-9_+/.-]{16,}(?:={1,2}(?![A-Za-z0-9_+/=.-]))?)"
+#: Names may have prefixes and suffixes, as in DB_PASSWORD, dbPassword and SECRET_KEY.
+NAMES = (r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)"
+         r"(?:[_-][A-Za-z0-9]+){0,3}(?![A-Za-z0-9_])")
+ASSIGNMENT = NAMES + r"[\"']?\s*(?::=|=>|[:=])\s*[\"']?"
+ASSIGNED = ASSIGNMENT + "$"
+#: An assignment and its whole value: up to the closing quote, or else to the next white space.
+NAMED_VALUE = (f"({ASSIGNMENT})" r"((?<=\")[^\"\\\n]*+(?:\\.[^\"\\\n]*+)*+(?=\")|(?<=')[^'\\\n]*+(?:\\.[^'\\\n]*+)*+(?=')|[^\s\"']\S*)")
 EXAMPLE_NAMES = r"(?i)\b(?:example|dummy|sample|placeholder|test|fake|xxx+)"
 #: The forest is fitted on at most so many labelled findings of each kind.
 MOST_EXAMPLES = 20_000
@@ -39,13 +43,21 @@ FEATURES = ["length", "changes", "digit_share", "upper_share", "distinct_share",
             "named", "assigned", "quoted", "example_near"]
 
 
+def matches(docs: DataFrame, pattern: str) -> DataFrame:
+    """``(key, path, value, before, after)`` for each match of ``pattern``, whose groups are what leads to
+    a value and the value, with about 40 characters before the value and 20 after it."""
+    found = lambda group: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
+    gaps, rest = F.split("text", pattern, -1), lambda x: F.slice(x, 2, (1 << 31) - 1)
+    parts = F.arrays_zip(found(2).alias("value"), found(1).alias("lead"), gaps.alias("gap"), rest(gaps).alias("next_gap"),
+                         F.concat(F.array(F.lit("")), found(0)).alias("last"), rest(found(0)).alias("next"))
+    rows = docs.filter(F.col("text").rlike(pattern)).select("key", "path", F.explode(parts).alias("m")).filter("m.value != ''")
+    return rows.select("key", "path", "m.value", F.right(F.concat("m.last", "m.gap", "m.lead"), F.lit(40)).alias("before"),
+                       F.left(F.concat("m.next_gap", F.coalesce("m.next", F.lit(""))), F.lit(20)).alias("after"))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """``(key, path, value, before, after)`` for every candidate in ``docs`` (key, path, text)."""
-    found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    values = docs.filter(F.col("text").rlike(CANDIDATE)).select("key", "path", "text", F.posexplode(F.array_distinct(found)).alias("n", "value"))
-    place = F.instr("text", F.col("value"))
-    return values.select("key", "path", "value", F.substring("text", F.greatest(place - 40, F.lit(1)), F.least(place - 1, F.lit(40))).alias("before"),
-                         F.substring("text", place + F.length("value"), F.lit(20)).alias("after"))
+    """``(key, path, value, before, after)`` for every occurrence of a candidate in ``docs`` (key, path, text)."""
+    return matches(docs, CANDIDATE).union(matches(docs, NAMED_VALUE)).distinct()
 
 
 def word_parts(value: Column) -> Column:
@@ -82,8 +94,10 @@ def with_features(found: DataFrame, docs: DataFrame) -> DataFrame:
 def seed_labels(found: DataFrame) -> DataFrame:
     """Candidates whose ``label`` (1.0: secret, 0.0: harmless) is beyond doubt."""
     random = (F.col("changes") >= 0.1) & (F.col("distinct_share") >= 0.25) & (F.col("word_share") < 0.3)
-    harmless = (F.col("digit_share") == 1) | (F.col("digit_share") == 0) | (F.col("word_share") >= 0.6)
-    label = F.when(F.col("before").rlike(ASSIGNED) & random & (F.col("example_near") == 0), 1.0).when(harmless, 0.0)
+    named = F.col("before").rlike(ASSIGNED)
+    # A password may do without digits, so what is assigned to a name must look like a word to be harmless.
+    harmless = (F.col("digit_share") == 1) | (F.col("digit_share") == 0) & (~named | (F.col("changes") == 0)) | (F.col("word_share") >= 0.6)
+    label = F.when(named & random & (F.col("example_near") == 0), 1.0).when(harmless, 0.0)
     return found.withColumn("label", label).filter("label is not null")
 
 
@@ -103,15 +117,21 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
     ``labelled`` has the columns of ``with_features`` and a label; without it, the seed labels serve.
     A null text has no candidates and a null path counts as empty. A value that a document repeats is
-    one finding. If no example of a secret exists, nothing is one.
+    one finding, with the highest score of its occurrences. If no example of a secret exists, nothing is one.
     """
     found = materialise(with_features(materialise(candidates(docs), "secret-candidates"), docs), "secret-features")
     model = train(seed_labels(found) if labelled is None else labelled)
     if model is None:
-        return found.select("key", "value", F.lit(0.0).alias("score"), F.lit(False).alias("is_secret"), "before")
+        return found.groupBy("key", "value").agg(F.lit(0.0).alias("score"), F.lit(False).alias("is_secret"), F.max("before").alias("before"))
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
-    score = vector_to_array("probability")[1]
-    return scored.select("key", "value", score.alias("score"), (score >= 0.5).alias("is_secret"), "before")
+    best = scored.groupBy("key", "value").agg(F.max(F.struct(vector_to_array("probability")[1].alias("score"), "before")).alias("best"))
+    return best.select("key", "value", "best.score", (F.col("best.score") >= 0.5).alias("is_secret"), "best.before")
+
+
+def without(text: Column, value: Column) -> Column:
+    """``text`` with ``value`` replaced. A short value may be part of ordinary words, which stay."""
+    literal = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    return F.when(F.length(value) >= MIN_LENGTH, F.replace(text, value, F.lit(REPLACEMENT))).otherwise(F.regexp_replace(text, literal, F.lit(REPLACEMENT)))
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
@@ -128,7 +148,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key().alias("key"))
     joined = rows.join(values, rows["key"]["doc_id"].eqNullSafe(values["secret_id"]) & (rows["key"]["text_hash"] == values["secret_hash"]), "left")
     text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(
-        F.aggregate("secrets", F.col("row.text"), lambda t, s: F.replace(t, s["value"], F.lit(REPLACEMENT))))
+        F.aggregate("secrets", F.col("row.text"), lambda t, s: without(t, s["value"])))
     new = joined.select("row", text.alias("new_text"))
     changed = {"text": F.col("new_text"), "n_chars": F.when(F.col("row.n_chars").isNotNull(), F.length("new_text").cast("long"))
                if "n_chars" in docs.columns else None}

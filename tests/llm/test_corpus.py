@@ -100,6 +100,19 @@ def test_secrets_are_redacted_and_numbers_are_not(spark):
     assert secret_scan.redact_documents(docs.limit(0)).count() == 0
 
 
+def test_secrets_are_found_however_they_are_written(spark):
+    # All credentials here are made up for the test.
+    secret = lambda i: f"k{i % 10}R!{hashlib.sha1(str(i).encode()).hexdigest()[:6]}Zq"
+    forms = ['password = "{}"', "api_key={}", "DB_PASSWORD: {}", "dbPassword = '{}'", "SECRET_KEY={}"]
+    rows = [(i, f"{prose(i, 20)} {forms[i % 5].format(secret(i))} {prose(i + 1, 9)}") for i in range(100)]
+    rows += [(200 + i, f"{prose(i, 20)} {'verylongordinaryword' * 2} token: word {prose(i, 9)}") for i in range(60)]
+    late = hashlib.sha1(b"late").hexdigest()
+    rows.append((300, f'{prose(1, 20)} {late} {prose(2, 20)} token = "{late}" end'))
+    found = secret_scan.find_secrets(documents(spark, rows).selectExpr("doc_id AS key", "source AS path", "text")).collect()
+    assert {(r.key, r.value) for r in found if r.is_secret} == {(i, secret(i)) for i in range(100)} | {(300, late)}
+    assert ["token" in r.before for r in found if r.value == late] == [True]
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rows = [(i, prose(i, 5 + i % 40), "en", f"s{i % 4}" if i % 4 else None) for i in range(2000)] + [(9000, None, "en", "s1"), (9001, "", "en", "empty")]
     docs = documents(spark, rows)
