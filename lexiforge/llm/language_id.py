@@ -26,8 +26,6 @@ from lexiforge.llm.common import materialise, read_table
 #: Trigrams are counted by hash, so that the model has a fixed size per language.
 BUCKETS = 1 << 15
 SMOOTHING = 0.5
-#: Languages that the text model tells apart at most: the most frequent ones.
-MAX_LANGUAGES = 64
 #: Neighbouring trigrams depend on each other; this much of their evidence counts.
 TEXT_WEIGHT = 0.3
 #: How much likelier a language is when it is declared, or suggested by the address.
@@ -59,15 +57,15 @@ def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def text_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log trigram frequencies, from rows of (lang, text). Rows without a
-    language or text teach nothing. At most ``MAX_LANGUAGES * BUCKETS`` sums reach the driver."""
+    language or text teach nothing. At most ``BUCKETS`` sums a language reach the driver."""
     known = labelled.filter("lang is not null and text is not null").select("lang", "text")
     counts = materialise(known.mapInPandas(count_trigrams, "lang string, bucket int, n long")
                          .groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "language-trigrams")
-    top = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-    languages = sorted(r.lang for r in top.collect())
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    places = {lang: i for i, lang in enumerate(languages)}
     table = np.full((len(languages), BUCKETS), SMOOTHING)
-    rows = counts.filter(F.col("lang").isin(languages)).toPandas()
-    table[[languages.index(x) for x in rows["lang"]], rows["bucket"].to_numpy(int)] += rows["n"].to_numpy(float)
+    rows = counts.toPandas()
+    table[[places[x] for x in rows["lang"]], rows["bucket"].to_numpy(int)] += rows["n"].to_numpy(float)
     return languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 

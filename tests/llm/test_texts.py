@@ -114,6 +114,16 @@ def test_gradients_match_small_steps():
         model.weights[name][at] += 1e-5
 
 
+def test_every_labelled_language_can_be_told(spark):
+    names = [f"x{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(90)]
+    text = lambda i, n: " ".join(chr(0x4E00 + 50 * i + j % 50) * 3 for j in range(n))
+    docs = documents(spark, [(i, text(i, 100 - i), lang, lang) for i, lang in enumerate(names)])
+    languages, model = language_id.text_model(docs)
+    assert languages == names
+    best = [int(model[:, language_id.trigram_buckets(text(i, 5))].sum(axis=1).argmax()) for i in range(90)]
+    assert best == [*range(90)]
+
+
 def test_language_from_text_markup_and_host(spark):
     german = lambda i: prose(i, 40).replace("a", "ä").replace("o", "sch")
     docs = documents(spark, [(i, prose(i, 40), "en", "s1") for i in range(40)] + [(100 + i, german(i), "de", "s2") for i in range(40)] + [(300, None, None, None)])
