@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ WINDOW, RUN = 13, 5
 #: Windows that one piece holds at most.
 PIECE = WINDOW - RUN + 1
 #: Anchors of more documents than this have their windows filed one by one.
-COMMON = 1000
+COMMON = 10_000
 #: Distinct pieces that a shard indexes on average.
 SHARD = 40_000
 
@@ -39,6 +40,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def pack(texts: pd.Series) -> pd.Series:
+    """Texts in a third less room than a shuffle would give them."""
+    compressor = zstandard.ZstdCompressor(level=3)
+    return texts.map(lambda text: compressor.compress((text or "").encode("utf-8", "surrogatepass")))
+
+
+def unpack(packed: bytes) -> list[bytes]:
+    """The words of a packed text."""
+    return zstandard.decompress(packed).split()
+
+
 def rolling_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` successive words."""
     total = np.zeros(len(hashes) - size + 1, np.uint64)
@@ -73,8 +85,8 @@ def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The pieces of each text whose anchors other documents have too."""
     for batch in batches:
         out = []
-        for doc_id, text, version, shared, common in zip(*(batch[c] for c in ("doc_id", "text", "version", "shared", "common"))):
-            words = words_of(text)
+        for doc_id, packed, version, shared, common in zip(*(batch[c] for c in ("doc_id", "packed", "version", "shared", "common"))):
+            words = unpack(packed)
             anchors, hashes = window_anchors(words)
             if not len(anchors):
                 continue
@@ -119,17 +131,17 @@ def search_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """(doc_id, version, starts): where the windows start that a document with a smaller id has too.
 
-    ``documents`` has doc_id, text and version, which tells apart texts under one id."""
+    ``documents`` has doc_id, text, packed and version, which tells apart texts under one id."""
     # Hints keep the plan the same at every size; Spark would otherwise broadcast small tables only.
     anchors = documents.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInPandas(find_anchors, "doc_id long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     common = F.col("n") > COMMON
     marks = (anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc_id")
              .agg(F.collect_list(F.when(~common, F.col("anchor"))).alias("shared"), F.collect_list(F.when(common, F.col("anchor"))).alias("common")))
-    pieces = (documents.join(marks.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "version", "shared", "common")
+    pieces = (documents.join(marks.hint("shuffle_hash"), "doc_id").select("doc_id", "packed", "version", "shared", "common")
               .mapInPandas(cut_pieces, "doc_id long, version long, start int, anchor long, piece binary"))
-    pieces = materialise(pieces, "shared-pieces").withColumn("piece_hash", F.xxhash64("piece"))
-    distinct = materialise(pieces.groupBy("anchor", "piece", "piece_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")), "distinct-pieces")
+    pieces = materialise(pieces, "shared-pieces", "zstd").withColumn("piece_hash", F.xxhash64("piece"))
+    distinct = materialise(pieces.groupBy("anchor", "piece", "piece_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")), "distinct-pieces", "zstd")
     shards = distinct.count() // SHARD + 1
     found = distinct.repartition(shards, "anchor").mapInPandas(search_shard, "anchor long, piece_hash long, first_ids array<long>")
     earlier = F.filter(F.sequence(F.lit(0), F.size("first_ids") - 1), lambda i: F.get("first_ids", i) < F.col("doc_id"))
@@ -139,9 +151,10 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
 
 def cut_out(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    """What is left of packed texts without the words of the given windows."""
     rows = []
     for text, windows in zip(texts, starts):
-        words = words_of(text)
+        words = unpack(text)
         n = len(words)
         if windows is not None:
             change = np.zeros(n + 1, np.int64)
@@ -158,11 +171,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Null and empty texts have no words. Rows without an id are left whole and take nothing from others.
     Rows under one id don't take from each other.
     """
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    documents = documents.select("doc_id", "text", F.pandas_udf(pack, "binary")("text").alias("packed"), F.xxhash64("text").alias("version"))
     repeats = repeated_windows(documents)
     joined = documents.join(repeats.hint("shuffle_hash"), ["doc_id", "version"], "left")
     cut = F.pandas_udf(cut_out, "n_words long, n_removed long, kept string")
-    return joined.select("doc_id", cut("text", "starts").alias("r")).select("doc_id", "r.*")
+    return joined.select("doc_id", cut("packed", "starts").alias("r")).select("doc_id", "r.*")
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
