@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 def write_zone(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Write ``df`` to the zone at ``path`` and return the zone's rows. They are read with the
     schema of ``df``, so a zone without rows is an empty table."""
@@ -28,22 +27,30 @@ def write_zone(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions under ``root``: those whose committed data files Spark lists
-    (a write in progress only has hidden temporary files)."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception as exc:  # no version written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return []
-        raise
-    found = {int(m.group(1)) for f in files for m in [re.search(r"/version=(\d+)/", f)] if m}
-    return sorted(found)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, which cuts the lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """The version folders under ``root``, and whether Spark has marked them complete."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    found = {}
+    for entry in files.listStatus(path):
+        number = re.fullmatch(r"version=(\d+)", entry.getPath().getName())
+        if number:
+            found[int(number[1])] = files.exists(hadoop.Path(entry.getPath(), "_SUCCESS"))
+    return found
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = _versions(spark, root)
-    return versions[-1] if versions else None
+    """The highest complete version; what a failed write left behind doesn't count."""
+    return max((v for v, complete in _versions(spark, root).items() if complete), default=None)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -55,9 +62,6 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def write_version(df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` as the next version of the table at ``root`` and return it, read
-    back from storage (which also cuts the lineage)."""
-    spark = df.sparkSession
-    v = (latest_version(spark, root) or 0) + 1
-    path = os.path.join(root, f"version={v}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    back from storage (which also cuts the lineage). Numbers of failed writes are passed over."""
+    v = max(_versions(df.sparkSession, root), default=0) + 1
+    return write_table(df, os.path.join(root, f"version={v}"))
