@@ -148,6 +148,12 @@ def set_status_for_jobs(ledger: DataFrame, jobs: DataFrame, from_status: str, to
     return joined.withColumn("status", F.when(hit, F.lit(to_status)).otherwise(F.col("status"))).select(*ledger.columns)
 
 
+def set_states(ledger: DataFrame, states: DataFrame) -> DataFrame:
+    """Give each job in ``states`` (job_id, status) its new state; the others keep theirs."""
+    new = states.select("job_id", F.col("status").alias("_new"))
+    return ledger.join(new, "job_id", "left").withColumn("status", F.coalesce("_new", "status")).select(*ledger.columns)
+
+
 def validate(jobs: DataFrame, languages: DataFrame, snapshots: DataFrame, host: str) -> DataFrame:
     """Reject reason of each job (first failing check wins), NULL when it passes:
     unknown language, URL off the allowed site, empty category, no status-200 page."""

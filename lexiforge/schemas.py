@@ -23,6 +23,8 @@ LANGUAGE_NOT_FOUND = "language_not_found"
 URL_NOT_VALID = "url_not_valid"
 CATEGORY_NOT_FOUND = "category_not_found"
 PAGE_NOT_FOUND = "page_not_found"
+# Reject reason of the later stages, besides the unknown language.
+FILE_NOT_FOUND = "file_not_found"
 
 DEFAULT_HOST = "vocab-lists.example.com"
 DEFAULT_PREFIX = "vocab"

@@ -2,11 +2,12 @@
 
 import math
 import os
+from datetime import datetime, timezone
 
 import duckdb
 
 TABLES = ["lang_config", "lexicon", "difficulty_model", "crawl_jobs", "raw_vocab", "page_snapshots",
-          "corpus_lines", "word_store", "url_list_files"]
+          "corpus_lines", "word_store", "url_list_files", "fetch_failures"]
 
 
 def duck_rows(tables_dir, sql):
@@ -23,6 +24,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return float(f"{v:.9g}")
+    if isinstance(v, datetime):  # Spark gives local times without a zone
+        return v.astimezone(timezone.utc).isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
