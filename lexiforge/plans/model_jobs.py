@@ -11,10 +11,14 @@ from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
 from lexiforge.schemas import FINISHED, LEDGER_COLUMNS, STAGED_KEY, WAITING_AI_PROCESSING
 from lexiforge.session import run_folder
+from lexiforge.sources.keyed import read_keyed, replace_keys
 from lexiforge.sources.tables import load
-from lexiforge.sources.zones import read_latest, write_version, write_zone
+from lexiforge.sources.zones import write_version, write_zone
 
 GRADED_COLUMNS = voc.ENRICHED_COLUMNS + ["cluster", "difficulty"]
+GRADED_SCHEMA = ("language string, scrap_url string, file_name string, staged_date date, pos int, translation string, word string, "
+                 "category string, number_char int, frequency double, similarity_score double, cluster int, difficulty string")
+LIST_KEY = ["language", "scrap_url"]
 
 
 def staged_enrichment(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -96,15 +100,14 @@ def grade(enriched: DataFrame, model: DataFrame, short_is_easy: bool = False) ->
 
 def publish(spark: SparkSession, graded: DataFrame, store_root: str, lists: DataFrame | None = None) -> DataFrame:
     """Replace the published words of ``lists`` (language, scrap_url; by default those of
-    the graded rows) by the new rows, as a new version of the word store, so a rerun adds
-    nothing. A list in ``lists`` without graded rows loses its words."""
-    current = read_latest(spark, store_root)
-    if current is None:
-        merged = graded
-    else:
-        keys = (graded if lists is None else lists).select("language", "scrap_url").distinct()
-        merged = current.join(keys, ["language", "scrap_url"], "left_anti").unionByName(graded)
-    return write_version(merged, store_root)
+    the graded rows) by the new rows, so a rerun adds nothing. A list in ``lists`` without graded
+    rows loses its words. Only the parts of the store that hold these lists are written anew."""
+    return replace_keys(graded.select(*GRADED_COLUMNS), store_root, LIST_KEY, lists)
+
+
+def read_words(spark: SparkSession, store_root: str, lists: DataFrame | None = None) -> DataFrame:
+    """The published words, of all lists or of those in ``lists`` (language, scrap_url)."""
+    return read_keyed(spark, store_root, GRADED_SCHEMA, lists)
 
 
 def grade_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -7,8 +7,9 @@ folder, replaced as a whole if the batch is replayed, which makes a replay a
 no-op. The result tables are views over all batch folders that merge what
 different batches contributed: the smallest pos of a repeated staged row, the
 latest-fetched snapshot of a page, or the running token counts kept in the
-streaming state store. The end-to-end job keeps arriving pages the same way and
-then works through the ledger, so pages and jobs may come in any order.
+streaming state store. Published words, the lexicon and arriving pages are kept in tables
+bucketed by key, so that a batch rewrites only what it touches. The end-to-end job then works
+through the ledger, so pages and jobs may come in any order.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from lexiforge.operators import difficulty as D
 from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
 from lexiforge.plans.lexicon_jobs import corpus_tokens, lexicon_from_counts
+from lexiforge.plans.model_jobs import GRADED_COLUMNS, LIST_KEY, publish, read_words
 from lexiforge.plans.page_jobs import index_links, page_pairs
 from lexiforge.plans.pipeline import process_jobs
 from lexiforge.schemas import (CORPUS_SCHEMA, DEFAULT_HOST, FINISHED, LEDGER_COLUMNS, RAW_SCHEMA, SNAPSHOT_SCHEMA,
                                STAGED_KEY, WAITING_AI_PROCESSING, WAITING_SCRAPING)
 from lexiforge.session import run_folder
+from lexiforge.sources.keyed import read_keyed, replace_keys
 from lexiforge.sources.zones import read_latest, write_version
 
 
@@ -102,15 +105,21 @@ def enriched_view(spark: SparkSession, out: str) -> DataFrame:
 def start_grade_stream(spark: SparkSession, landing: str, lexicon: DataFrame, model: DataFrame,
                        ledger: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Grade staged rows as they arrive with a frozen model: the model table is
-    read once when the stream starts and never refitted. Each batch is written
-    (idempotently) before the ledger version that finishes its jobs."""
+    read once when the stream starts and never refitted. Each batch joins the published words of
+    its lists, where a replay changes nothing, before the ledger version that finishes its jobs."""
     frozen = model.cache()
+    words = f"{out}/words"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         graded = D.label(D.assign(_enriched_batch(batch, lexicon), frozen), frozen)
         path = _batch_path(f"{out}/batches", batch_id)
         graded.write.mode("overwrite").parquet(path)
-        keys = spark.read.parquet(path).select("language", "scrap_url").distinct()
+        arrived = spark.read.parquet(path)
+        keys = arrived.select(*LIST_KEY).distinct()
+        if keys.isEmpty():
+            return
+        known = read_words(spark, words, keys).unionByName(arrived.select(*GRADED_COLUMNS))
+        publish(spark, merge_staged(known, ["number_char", "frequency", "similarity_score", "cluster", "difficulty"]), words)
         current = read_latest(spark, f"{out}/ledger") or ledger
         write_version(L.set_status_for_keys(current.select(*LEDGER_COLUMNS), keys, WAITING_AI_PROCESSING,
                                             FINISHED), f"{out}/ledger")
@@ -119,24 +128,26 @@ def start_grade_stream(spark: SparkSession, landing: str, lexicon: DataFrame, mo
 
 
 def graded_view(spark: SparkSession, out: str) -> DataFrame:
-    rows = _read_batches(spark, f"{out}/batches")
-    merged = merge_staged(rows, ["number_char", "frequency", "similarity_score", "cluster", "difficulty"])
-    return merged.select(*voc.ENRICHED_COLUMNS, "cluster", "difficulty")
+    return read_words(spark, f"{out}/words")
 
 
 # --------------------------------------------------------------------------- lexicon
 
 
+COUNTS = "language string, token string, n long"
+
+
 def start_lexicon_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Running token counts in the streaming state store (checkpointed); each batch
-    writes the counts it changed."""
+    puts the counts it changed into the lexicon's table."""
     lines = read_arrivals(spark, landing, CORPUS_SCHEMA)
     counts = corpus_tokens(lines).groupBy("language", "token").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _batch_path(f"{out}/counts", batch_id))
+        path = _batch_path(f"{out}/counts", batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        replace_keys(spark.read.schema(COUNTS).parquet(path), f"{out}/lexicon", ["language", "token"])
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -145,9 +156,8 @@ def start_lexicon_stream(spark: SparkSession, landing: str, out: str, checkpoint
 
 
 def lexicon_view(spark: SparkSession, out: str) -> DataFrame:
-    updates = _read_batches(spark, f"{out}/counts")
-    latest = updates.groupBy("language", "token").agg(F.max_by("n", "batch").alias("n"))
-    return lexicon_from_counts(latest)
+    """The lexicon as of the last batch, with each token's share of its language."""
+    return lexicon_from_counts(read_keyed(spark, f"{out}/lexicon", COUNTS))
 
 
 # --------------------------------------------------------------------------- scraping
@@ -194,11 +204,31 @@ def scraped_view(spark: SparkSession, out: str, targets: DataFrame) -> DataFrame
 # --------------------------------------------------------------------------- end to end
 
 
+PAGE_TIMES = ["url", "snapshot_id", "fetched_at"]
+
+
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """One row per url: the latest fetched, ties to the highest snapshot_id."""
+    return (pages.groupBy("url").agg(F.max_by(F.struct(*SNAPSHOT_SCHEMA.names), F.struct("fetched_at", "snapshot_id")).alias("_p"))
+            .select("_p.*"))
+
+
 def start_page_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep every successfully fetched page that arrives, for ``process_arrivals``."""
+    """Keep the newest successfully fetched page of each url that arrives, for ``process_arrivals``.
+
+    Pages lie in buckets by url, and a batch only touches those of its own urls. A small table
+    beside them tells which snapshot is the newest, so finding out what is new reads no page."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("http_status") == 200).write.mode("overwrite").parquet(_batch_path(f"{out}/pages", batch_id))
+        path = _batch_path(f"{out}/arrived", batch_id)
+        newest_pages(batch.where(F.col("http_status") == 200)).write.mode("overwrite").parquet(path)
+        arrived = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+        urls_ = arrived.select("url")
+        if urls_.isEmpty():
+            return
+        pages = newest_pages(read_keyed(spark, f"{out}/pages", SNAPSHOT_SCHEMA, urls_).unionByName(arrived))
+        stored = replace_keys(pages, f"{out}/pages", ["url"]).join(urls_, "url", "left_semi")
+        replace_keys(stored.select(*PAGE_TIMES), f"{out}/page-times", ["url"])
 
     return _start(read_arrivals(spark, landing, SNAPSHOT_SCHEMA), handle, checkpoint, available_now)
 
@@ -209,33 +239,33 @@ def process_arrivals(spark: SparkSession, jobs: DataFrame, languages: DataFrame,
 
     New links of index pages and new rows of ``jobs`` join the queue. Jobs waiting for scraping
     are processed once their page is there and wait until then. Lists whose page has arrived
-    anew since they were published are done again. Words and ledger versions are written before
-    the table of processed snapshots, so a run that was cut short is repeated, not skipped."""
-    pages = _read_batches(spark, f"{out}/pages")
-    pages = spark.createDataFrame([], SNAPSHOT_SCHEMA) if pages is None else pages.select(*SNAPSHOT_SCHEMA.names)
+    anew since they were published are done again. Only pages that are new to a list or language are
+    read. Words and ledger versions are written before the table of processed snapshots, so a run
+    that was cut short is repeated, not skipped."""
+    times = read_keyed(spark, f"{out}/page-times", "url string, snapshot_id long, fetched_at timestamp")
+    latest = times.select(F.col("url").alias("scrap_url"), "snapshot_id")
+    done = read_latest(spark, f"{out}/processed")
+    done = spark.createDataFrame([], "language string, scrap_url string, snapshot_id long") if done is None else done
     ledger = read_latest(spark, f"{out}/ledger")
     jobs = jobs.select(*LEDGER_COLUMNS)
     ledger = jobs if ledger is None else L.insert_missing(ledger, jobs)
-    found, _ = index_links(languages, pages)
-    ledger = L.insert_missing(ledger, found)
 
-    latest = (pages.groupBy(F.col("url").alias("scrap_url")).agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_l"))
-              .select("scrap_url", F.col("_l.snapshot_id").alias("snapshot_id")))
-    done = read_latest(spark, f"{out}/processed")
-    if done is not None:
-        changed = done.join(latest.withColumnRenamed("snapshot_id", "newest"), "scrap_url").where("newest != snapshot_id")
-        ledger = L.set_status_for_keys(ledger, changed, FINISHED, WAITING_SCRAPING)
-    ledger = write_version(ledger, f"{out}/ledger")
+    index = languages.select("language", F.col("crawling_url").alias("scrap_url")).join(latest, "scrap_url").select(*done.columns)
+    new_index = index.join(done, done.columns, "left_anti")
+    found, _ = index_links(languages.join(new_index.select("language"), "language", "left_semi"),
+                           read_keyed(spark, f"{out}/pages", SNAPSHOT_SCHEMA, new_index.select(F.col("scrap_url").alias("url"))))
+    ledger = L.insert_missing(ledger, found)
+    changed = done.join(latest.withColumnRenamed("snapshot_id", "newest"), "scrap_url").where("newest != snapshot_id")
+    ledger = write_version(L.set_status_for_keys(ledger, changed, FINISHED, WAITING_SCRAPING), f"{out}/ledger")
 
     waiting = ledger.where(F.col("status") == WAITING_SCRAPING)
     ready = waiting.join(latest, "scrap_url", "left_semi").select(*LEDGER_COLUMNS)
-    if not ready.isEmpty():
+    handled = ready.select(*LIST_KEY).distinct().join(latest, "scrap_url").select(*done.columns).unionByName(new_index)
+    if not handled.isEmpty():
         others = ledger.join(ready.select("job_id"), "job_id", "left_anti").select(*LEDGER_COLUMNS)
         run = run_folder(spark, "arrivals")
+        pages = read_keyed(spark, f"{out}/pages", SNAPSHOT_SCHEMA, ready.select(F.col("scrap_url").alias("url")).distinct())
         process_jobs(spark, ready, languages, pages, lexicon, model, f"{out}/words", run, run_date)
         write_version(read_latest(spark, f"{run}/ledger").unionByName(others), f"{out}/ledger")
-        handled = ready.select("language", "scrap_url").distinct().join(latest, "scrap_url").select("language", "scrap_url", "snapshot_id")
-        if done is not None:
-            handled = handled.unionByName(done.join(handled, ["language", "scrap_url"], "left_anti"))
-        write_version(handled, f"{out}/processed")
-    return read_latest(spark, f"{out}/words")
+        write_version(handled.unionByName(done.join(handled, LIST_KEY, "left_anti")), f"{out}/processed")
+    return read_words(spark, f"{out}/words")

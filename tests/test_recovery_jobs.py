@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexiforge.functions.html import extract_pairs
 from lexiforge.plans import ledger_jobs, recovery_jobs, vocabulary_jobs
+from lexiforge.plans.model_jobs import read_words
 from lexiforge.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, RAW_SCHEMA
 from lexiforge.sources.zones import read_latest
 
@@ -34,7 +35,7 @@ def test_waiting_jobs_end_as_their_files_say(spark, data_root, tmp_path, folder)
         assert rows[i].n_words == (0 if reason else words.get(key, 0)) == rows[i].n_easy + rows[i].n_medium + rows[i].n_hard
     ledger = {r.job_id: r.status for r in read_latest(spark, f"{out}/ledger").collect()}
     assert all(ledger[i] == r.status for i, r in rows.items()) and len(ledger) == spark.read.parquet(f"{folder}/crawl_jobs.parquet").count()
-    assert read_latest(spark, f"{out}/words").count() == spark.read.parquet(f"{out}/post-processed").count() > 0
+    assert read_words(spark, f"{out}/words").count() == spark.read.parquet(f"{out}/post-processed").count() > 0
 
 
 def test_each_stage_has_its_error_state_and_a_missing_model_is_fitted(spark, data_root, tmp_path):
