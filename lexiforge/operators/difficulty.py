@@ -7,19 +7,22 @@ one row per language holding an array of centres, and picks the nearest centre
 with ``array_min`` over (distance, cluster) structs, so ties go to the lower
 cluster and no row is multiplied by the number of centres.
 
-Fitting uses MLlib's KMeans on weighted distinct feature points: equal points
-from different words are counted through ``weightCol`` rather than repeated, so
-the fit reads the few distinct points, not every enriched row.
+Fitting reads weighted distinct feature points: equal points from different words are
+counted rather than repeated. All languages, folds and starts are fitted in one loop.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexiforge.operators.ranking import top_k_per_group
 from lexiforge.schemas import EASY, HARD, MEDIUM, MODEL_COLUMNS
 
 
@@ -129,85 +132,132 @@ def label(points_with_cluster: DataFrame, model: DataFrame, short_is_easy: bool
 # --------------------------------------------------------------------------- fitting
 
 
-# Seeds of the k-means starts; the fit keeps the start with the lowest inertia.
-SEEDS = (11, 23, 37, 41, 53, 67, 79, 97)
+# Starts of each k-means fit; the one with the lowest inertia is kept.
+STARTS = 12
+# Feature points per language from which the starts are chosen. The fit itself reads all points.
+START_POINTS = 4096
+FEATURES = ["similarity_score", "number_char"]
 
 
 class NotEnoughPoints(ValueError):
     """A language has fewer distinct feature points than clusters."""
 
 
-def _fit_kmeans(vectors: DataFrame, k: int, max_iter: int, seed: int):
-    from pyspark.ml.clustering import KMeans
-
-    km = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, weightCol="n_rows",
-                featuresCol="features", predictionCol="prediction")
-    return km.fit(vectors)
-
-
-def standardised_vectors(points: DataFrame, scale: DataFrame) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    joined = points.join(F.broadcast(scale.drop("n")), "language")
-    z = joined.select(
-        "language", "n_rows", "similarity_score", "number_char",
-        standardise(F.col("similarity_score").cast("double"), F.col("mean_similarity"),
-                    F.col("std_similarity")).alias("z_similarity"),
-        standardise(F.col("number_char").cast("double"), F.col("mean_length"),
-                    F.col("std_length")).alias("z_length"))
-    return VectorAssembler(inputCols=["z_similarity", "z_length"], outputCol="features").transform(z)
-
-
-def fit_language(vectors: DataFrame, k: int = 3, max_iter: int = 300, seeds=SEEDS):
-    """Best (lowest weighted inertia) MLlib KMeans model over a few seeded starts.
-
-    Raises NotEnoughPoints when there are fewer than k distinct points."""
-    distinct = vectors.select("z_similarity", "z_length").distinct().limit(k).count()
-    if distinct < k:
-        raise NotEnoughPoints(f"need at least {k} distinct feature points, found {distinct}")
-    best = None
-    for seed in seeds:
-        model = _fit_kmeans(vectors, k, max_iter, seed)
-        cost = model.summary.trainingCost
-        if len(model.clusterCenters()) == k and (best is None or cost < best[1]):
-            best = (model, cost)
-    if best is None:
-        raise NotEnoughPoints(f"k-means did not find {k} clusters")
-    return best[0]
-
-
-def model_rows(spark, language: str, kmeans_model, scale_row) -> DataFrame:
-    centres = kmeans_model.clusterCenters()
-    rows = [(language, i, float(c[0]), float(c[1]), float(scale_row["mean_similarity"]),
-             float(scale_row["std_similarity"]), float(scale_row["mean_length"]),
-             float(scale_row["std_length"])) for i, c in enumerate(centres)]
-    schema = T.StructType([T.StructField(n, T.StringType() if n == "language" else
-                                         T.IntegerType() if n == "cluster" else T.DoubleType())
-                           for n in MODEL_COLUMNS])
-    return spark.createDataFrame(rows, schema)
-
-
-def fit_models(points: DataFrame, k: int = 3, max_iter: int = 300, seeds=SEEDS):
-    """Fit one model per language on weighted points.
-
-    Returns (model table, {language: KMeansModel}). The loop runs over languages
-    (a configuration-sized list); each fit is a distributed MLlib job."""
-    spark = points.sparkSession
-    scale = exact_scaler(points).cache()
-    vectors = standardised_vectors(points, scale).cache()
-    tables, fitted = [], {}
-    for row in scale.collect():
-        language = row["language"]
-        lang_vectors = vectors.where(F.col("language") == language)
-        model = fit_language(lang_vectors, k, max_iter, seeds)
-        fitted[language] = model
-        tables.append(model_rows(spark, language, model, row))
-    if not tables:
+class Fit(NamedTuple):
+    """One k-means problem: a language's points, all of them or all but those of one fold."""
+
+    language: str
+    fold: int | None
+    mean: np.ndarray
+    std: np.ndarray
+
+    def scaled(self, x: np.ndarray) -> np.ndarray:
+        return np.where(self.std > 0, (x - self.mean) / np.where(self.std > 0, self.std, 1), 0.0)
+
+
+def plan_fits(points: DataFrame, folds: int = 0) -> list[Fit]:
+    """The fits of all languages in ``points``; with ``folds``, one for each fold that is left out.
+
+    The deviations are taken around each language's overall mean, which avoids cancellation."""
+    centre = exact_scaler(points).select("language", "mean_similarity", "mean_length")
+    w, s, l = F.col("n_rows"), F.col("similarity_score") - F.col("mean_similarity"), F.col("number_char") - F.col("mean_length")
+    fold = F.col("fold") if folds else F.lit(0)
+    rows = (points.join(F.broadcast(centre), "language").groupBy("language", fold.alias("fold"), "mean_similarity", "mean_length")
+            .agg(*[F.sum(x.cast("double")) for x in (w, w * s, w * l, w * s * s, w * l * l)]).orderBy("language", "fold").collect())
+    fits = []
+    for language in sorted({r["language"] for r in rows}):
+        own = [r for r in rows if r["language"] == language]
+        for left_out in range(folds) if folds else [None]:
+            sums = np.sum([list(r)[4:] for r in own if r["fold"] != left_out] or [[0.0] * 5], axis=0)
+            if sums[0]:
+                shift = sums[1:3] / sums[0]
+                fits.append(Fit(language, left_out, np.array(list(own[0])[2:4]) + shift, np.sqrt(np.maximum(sums[3:] / sums[0] - shift ** 2, 0))))
+    return fits
+
+
+def _starts(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """``k`` of the points, each drawn in proportion to its squared distance from those before it."""
+    chosen, chance = [], weights.astype(float)
+    for _ in range(k):
+        if not chance.sum():
+            raise NotEnoughPoints(f"need at least {k} distinct feature points, found {len(chosen)}")
+        chosen.append(points[rng.choice(len(points), p=chance / chance.sum())])
+        chance = weights * np.min([((points - c) ** 2).sum(axis=1) for c in chosen], axis=0)
+    return np.array(chosen)
+
+
+def _assign_and_sum(points: DataFrame, fits: list[Fit], centres: np.ndarray, held_out: bool = False) -> np.ndarray:
+    """Per fit, start and cluster: weight, weighted sums of both features and inertia of the points nearest to it."""
+    n_fits, starts, k, _ = centres.shape
+
+    def partial(batches):
+        sums = np.zeros((n_fits, starts, k, 4))
+        for batch in batches:
+            for i, fit in enumerate(fits):
+                rows = batch[(batch["language"] == fit.language) & ((batch["fold"] == fit.fold) == held_out)]
+                x, w = fit.scaled(rows[FEATURES].to_numpy(float)), rows["n_rows"].to_numpy(float)
+                for j in range(starts):
+                    squares = ((x[:, None] - centres[i, j]) ** 2).sum(axis=2)
+                    nearest = squares.argmin(axis=1)
+                    for column, value in enumerate((w, w * x[:, 0], w * x[:, 1], w * squares.min(axis=1))):
+                        sums[i, j, :, column] += np.bincount(nearest, value, k)
+        yield pd.DataFrame({"at": np.arange(sums.size), "total": sums.ravel()})
+
+    rows = points.mapInPandas(partial, "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).toPandas()
+    out = np.zeros(centres.shape[:3] + (4,))
+    out.ravel()[rows["at"]] = rows["total"]
+    return out
+
+
+def fit_jointly(points: DataFrame, fits: list[Fit], k: int = 3, limits: Sequence[int] = (300,)) -> dict[int, np.ndarray]:
+    """The centres of every fit, in its standardised units, after at most as many steps as each of ``limits``.
+
+    All languages, folds and starts move together: a step is one pass over the points and one aggregation,
+    so the number of jobs doesn't grow with them. ``points`` has language, fold, both features and n_rows."""
+    sample = top_k_per_group(points.groupBy("language", *FEATURES).agg(F.sum("n_rows").alias("n_rows")), ["language"],
+                             [F.xxhash64(*FEATURES), *map(F.col, FEATURES)], START_POINTS).toPandas()
+    rng = np.random.default_rng(11)
+    centres = np.zeros((len(fits), STARTS, k, 2))
+    for i, fit in enumerate(fits):
+        own = sample[sample["language"] == fit.language]
+        centres[i] = [_starts(fit.scaled(own[FEATURES].to_numpy(float)), own["n_rows"].to_numpy(float), k, rng) for _ in range(STARTS)]
+
+    found = {}
+    for step in range(1, max(limits) + 1):
+        sums = _assign_and_sum(points, fits, centres)
+        weight = sums[..., :1]
+        moved = np.where(weight > 0, sums[..., 1:3] / np.maximum(weight, 1e-300), centres)
+        still = np.abs(moved - centres).max(initial=0) < 1e-10
+        centres = moved
+        best = centres[np.arange(len(fits)), np.where((weight[..., 0] > 0).all(axis=2), sums[..., 3].sum(axis=2), np.inf).argmin(axis=1)]
+        found |= {n: best for n in limits if n == step or (still and n > step)}
+        if still:
+            break
+    return found
+
+
+def model_table(spark: SparkSession, fits: list[Fit], centres: np.ndarray) -> DataFrame:
+    rows = [(fit.language, i, *map(float, c), *(float(x) for pair in zip(fit.mean, fit.std) for x in pair))
+            for fit, own in zip(fits, centres) for i, c in enumerate(own)]
+    types = {"language": "string", "cluster": "int"}
+    return spark.createDataFrame(rows, ", ".join(f"{c} {types.get(c, 'double')}" for c in MODEL_COLUMNS))
+
+
+def fit_models(points: DataFrame, k: int = 3, max_iter: int = 300) -> DataFrame:
+    """One model per language on weighted points, as a table of centres."""
+    points = points.select("language", F.lit(-1).alias("fold"), *FEATURES, "n_rows")
+    fits = plan_fits(points)
+    if not fits:
         raise NotEnoughPoints("no training rows")
-    table = tables[0]
-    for t in tables[1:]:
-        table = table.unionByName(t)
-    return table, fitted
+    return model_table(points.sparkSession, fits, fit_jointly(points, fits, k, [max_iter])[max_iter])
+
+
+def cross_validate(points: DataFrame, folds: int, limits: Sequence[int], k: int = 3) -> list[tuple[str, int, int, float]]:
+    """(language, limit, fold, score) for each fold left out; the score is the negative inertia of its points."""
+    fits = plan_fits(points, folds)
+    found = fit_jointly(points, fits, k, limits)
+    inertia = _assign_and_sum(points, fits, np.stack([found[n] for n in limits], axis=1), held_out=True)[..., 3].sum(axis=2)
+    return [(fit.language, int(n), fit.fold, -float(inertia[i, j])) for i, fit in enumerate(fits) for j, n in enumerate(limits)]
 
 
 def summarise_model(model: DataFrame, points: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiforge.functions.similarity import distance_from_matched, matched_chars
+from lexiforge.functions.text import number_char
 from lexiforge.operators import difficulty as D
 from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
@@ -19,6 +21,7 @@ GRADED_COLUMNS = voc.ENRICHED_COLUMNS + ["cluster", "difficulty"]
 GRADED_SCHEMA = ("language string, scrap_url string, file_name string, staged_date date, pos int, translation string, word string, "
                  "category string, number_char int, frequency double, similarity_score double, cluster int, difficulty string")
 LIST_KEY = ["language", "scrap_url"]
+MODEL_SCHEMA = "language string, cluster int, " + ", ".join(f"{c} double" for c in D.MODEL_COLUMNS[2:])
 
 
 def staged_enrichment(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -29,30 +32,33 @@ def staged_enrichment(spark: SparkSession, tables_dir: str, out: str) -> DataFra
     return write_zone(voc.enrich(raw, lexicon), f"{out}/pre-processed", ["language"])
 
 
+def pair_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted feature points of the staged words. Both features depend on the word and its
+    translation alone, so neither the lexicon nor the other columns are read."""
+    rows = voc.collapse_repeats(voc.complete_rows(load(spark, tables_dir, "raw_vocab")))
+    pairs = rows.groupBy("language", "word", "translation").agg(F.count("*").alias("n"))
+    scored = pairs.withColumn("matched", matched_chars("word", "translation"))
+    return (scored.groupBy("language", distance_from_matched(F.col("matched"), F.col("word"), F.col("translation")).cast("double").alias("similarity_score"),
+                           number_char("word").alias("number_char")).agg(F.sum("n").alias("n_rows")))
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted (language, similarity_score, number_char) points of the enriched rows."""
-    raw = load(spark, tables_dir, "raw_vocab")
-    lexicon = load(spark, tables_dir, "lexicon")
-    return D.feature_points(voc.enrich(raw, lexicon)).select(
-        "language", "similarity_score", F.col("number_char").cast("int"), "n_rows")
+    return pair_points(spark, tables_dir)
 
 
 def standardise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language: rows, mean and population deviation of distance and length."""
-    raw = load(spark, tables_dir, "raw_vocab")
-    lexicon = load(spark, tables_dir, "lexicon")
-    return D.exact_scaler(D.feature_points(voc.enrich(raw, lexicon)))
+    return D.exact_scaler(pair_points(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- persistence
 
 
-def save_model(table: DataFrame, fitted: dict, model_dir: str) -> None:
-    """Save the centre table (partitioned by language) and each MLlib model."""
+def save_model(table: DataFrame, model_dir: str) -> None:
+    """Save the centre table, one folder per language; other languages' models stay."""
     (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("language")
      .parquet(f"{model_dir}/centres"))
-    for language, model in fitted.items():
-        model.write().overwrite().save(f"{model_dir}/kmeans/language={language}")
 
 
 def load_model(spark: SparkSession, model_dir: str) -> DataFrame | None:
@@ -75,8 +81,7 @@ def fit_or_load(spark: SparkSession, points: DataFrame, model_dir: str, max_iter
         missing = points.join(F.broadcast(saved.select("language").distinct()), "language", "left_anti")
         if missing.isEmpty():
             return saved
-    table, fitted = D.fit_models(missing, max_iter=max_iter)
-    save_model(table, fitted, model_dir)
+    save_model(D.fit_models(missing, max_iter=max_iter), model_dir)
     return load_model(spark, model_dir)
 
 
@@ -131,8 +136,7 @@ def grade_with_fresh_model(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or run_folder(spark, "grade_with_fresh_model")
     enriched = staged_enrichment(spark, tables_dir, out)
     points = D.feature_points(enriched).cache()
-    table, fitted = D.fit_models(points)
-    save_model(table, fitted, f"{out}/model")
+    save_model(D.fit_models(points), f"{out}/model")
     model = load_model(spark, f"{out}/model")
     return write_zone(grade(enriched, model), f"{out}/post-processed", ["language"]).select(
         "language", "scrap_url", "file_name", "staged_date", "translation", "word", "category",
@@ -144,93 +148,48 @@ N_FOLDS = 5
 
 
 def grid_search_difficulty(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           settings=GRID_MAX_ITER, n_folds: int = N_FOLDS, seed: int = 11) -> DataFrame:
+                           settings=GRID_MAX_ITER, n_folds: int = N_FOLDS) -> DataFrame:
     """Five-fold cross-validation of the k-means iteration limit per language,
     scored by held-out negative inertia; the best setting is refitted on all rows
     and saved.
 
-    Folds come from a hash of each row's key, so the split is deterministic. A fit
-    that converged before reaching a smaller limit is the same fit for every larger
-    limit (same seed, same data), so it is reused instead of repeated."""
+    Folds come from a hash of each row's key, so the split is deterministic. All languages, folds
+    and limits are fitted in one loop."""
     out = out_dir or run_folder(spark, "grid_search_difficulty")
     enriched = staged_enrichment(spark, tables_dir, out)
-    folded = enriched.withColumn("_fold", F.pmod(F.xxhash64(*STAGED_KEY), F.lit(n_folds)))
-    fold_points = (folded.groupBy("_fold", "language", "similarity_score", "number_char")
-                   .agg(F.count(F.lit(1)).alias("n_rows")).cache())
-    scores = []
-    for fold in range(n_folds):
-        train = (fold_points.where(F.col("_fold") != fold)
-                 .groupBy("language", "similarity_score", "number_char").agg(F.sum("n_rows").alias("n_rows")))
-        test = fold_points.where(F.col("_fold") == fold).drop("_fold")
-        scale = D.exact_scaler(train).cache()
-        vectors = D.standardised_vectors(train, scale).cache()
-        for row in scale.collect():
-            language = row["language"]
-            lang_vectors = vectors.where(F.col("language") == language)
-            previous, previous_limit = None, None
-            for max_iter in sorted(settings):
-                if previous is not None and previous.summary.numIter < previous_limit:
-                    model = previous
-                else:
-                    model = D.fit_language(lang_vectors, max_iter=max_iter, seeds=(seed,))
-                    previous_limit = max_iter
-                previous = model
-                table = D.model_rows(spark, language, model, row)
-                inertia = D.held_out_inertia(test.where(F.col("language") == language), table).first()
-                score = -(inertia["inertia"] if inertia is not None else 0.0)
-                scores.append((language, int(max_iter), fold, float(score)))
-    results = spark.createDataFrame(scores, "language string, max_iter int, fold int, score double")
+    fold = F.pmod(F.xxhash64(*STAGED_KEY), F.lit(n_folds)).cast("int")
+    points = enriched.groupBy("language", fold.alias("fold"), *D.FEATURES).agg(F.count("*").alias("n_rows")).cache()
+    results = spark.createDataFrame(D.cross_validate(points, n_folds, settings), "language string, max_iter int, fold int, score double")
     means = results.groupBy("language", "max_iter").agg(F.avg("score").alias("mean_score"))
     best = (means.groupBy("language")
             .agg(F.max_by("max_iter", F.struct("mean_score", -F.col("max_iter"))).alias("_best")))
     chosen = means.join(best, "language").withColumn("chosen", F.col("max_iter") == F.col("_best"))
-    all_points = D.feature_points(enriched).cache()
-    for row in best.collect():
-        table, fitted = D.fit_models(all_points.where(F.col("language") == row["language"]),
-                                     max_iter=row["_best"])
-        save_model(table, fitted, f"{out}/model/language_best={row['language']}")
+    by_limit = {}
+    for row in best.collect():  # one row per language
+        by_limit.setdefault(row["_best"], []).append(row["language"])
+    for limit, languages in by_limit.items():
+        save_model(D.fit_models(D.feature_points(enriched.where(F.col("language").isin(languages))), max_iter=limit), f"{out}/model")
     return chosen.select("language", "max_iter", "mean_score", "chosen")
 
 
 def save_and_reload_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit (or load) a model per language, save it, reload it in a new session and
-    compare the assignment of every enriched row by both."""
-    from pyspark.ml.clustering import KMeansModel
-
-    out = run_folder(spark, "save_and_reload_model")
-    model_dir = model_dir or f"{out}/model"
-    enriched = staged_enrichment(spark, tables_dir, out)
-    points = D.feature_points(enriched).cache()
-    scale = D.exact_scaler(points).cache()
+    """Save each language's model, reload it in a new session and compare the assignment of every
+    enriched row by both. Languages that have a saved model aren't fitted again."""
+    model_dir = model_dir or f"{run_folder(spark, 'save_and_reload_model')}/model"
+    points = pair_points(spark, tables_dir).cache()
     saved = load_model(spark, model_dir)
-    if saved is None:
-        table, fitted = D.fit_models(points)
-        save_model(table, fitted, model_dir)
-    else:
-        fitted = {lang: KMeansModel.load(f"{model_dir}/kmeans/language={lang}")
-                  for lang in [r["language"] for r in saved.select("language").distinct().collect()]}
-    other = spark.newSession()
-    reloaded_table = load_model(other, model_dir)
-    vectors = D.standardised_vectors(points, scale).cache()
-    rows = []
-    for language, model in fitted.items():
-        again = KMeansModel.load(f"{model_dir}/kmeans/language={language}")
-        lang_vectors = vectors.where(F.col("language") == language)
-        before = model.transform(lang_vectors).withColumnRenamed("prediction", "_a")
-        after = again.transform(before).withColumnRenamed("prediction", "_b")
-        counts = after.agg(F.sum("n_rows").alias("n"),
-                           F.sum(F.when(F.col("_a") == F.col("_b"), F.col("n_rows")).otherwise(0)).alias("same"))
-        c = counts.first()
-        same_centres = [list(x) for x in model.clusterCenters()] == [list(x) for x in again.clusterCenters()]
-        rows.append((language, int(c["n"] or 0), int(c["same"] or 0), bool(same_centres)))
-    result = spark.createDataFrame(rows, "language string, n_rows bigint, n_same bigint, same_centres boolean")
-    saved_scaler = reloaded_table.groupBy("language").agg(
-        F.first(F.struct("mean_similarity", "std_similarity", "mean_length", "std_length")).alias("_r"))
-    original = (load_model(spark, model_dir).groupBy("language")
-                .agg(F.first(F.struct("mean_similarity", "std_similarity", "mean_length", "std_length"))
-                     .alias("_o")))
-    same_scaler = saved_scaler.join(original, "language").select(
-        "language", (F.col("_r") == F.col("_o")).alias("_same_scaler"))
-    return (result.join(same_scaler, "language", "left")
-            .select("language", "n_rows", "n_same",
-                    (F.col("same_centres") & F.coalesce(F.col("_same_scaler"), F.lit(False))).alias("same_centres")))
+    # The models as they are in memory, a few rows per language.
+    rows = [] if saved is None else saved.collect()
+    missing = points.where(~F.col("language").isin([r["language"] for r in rows]))
+    if not missing.isEmpty():
+        fitted = D.fit_models(missing)
+        rows += fitted.collect()
+        save_model(fitted, model_dir)
+    reloaded = load_model(spark.newSession(), model_dir).collect()
+    model, again = (spark.createDataFrame(x, MODEL_SCHEMA) for x in (rows, reloaded))
+    same = {language: sorted(r for r in rows if r["language"] == language) == sorted(r for r in reloaded if r["language"] == language)
+            for language in {r["language"] for r in rows}}
+    before = D.assign(points, model).select("language", *D.FEATURES, "n_rows", F.col("cluster").alias("_before"))
+    return (D.assign(before, again).groupBy("language")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.when(F.col("cluster") == F.col("_before"), F.col("n_rows")).otherwise(0)).alias("n_same"))
+            .join(F.broadcast(spark.createDataFrame([*same.items()], "language string, same_centres boolean")), "language"))

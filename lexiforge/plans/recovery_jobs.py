@@ -43,7 +43,7 @@ def with_missing_models(model: DataFrame, enriched: DataFrame, raw: DataFrame, l
     if missing.isEmpty():
         return model
     words = voc.enrich(raw.join(F.broadcast(missing), "language", "left_semi"), lexicon)
-    fitted, _ = D.fit_models(D.feature_points(words).cache())
+    fitted = D.fit_models(D.feature_points(words).cache())
     return model.select(*D.MODEL_COLUMNS).unionByName(fitted.select(*D.MODEL_COLUMNS))
 
 
