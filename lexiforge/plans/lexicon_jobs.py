@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lexiforge.functions.text import is_filled, tokens
 from lexiforge.operators import vocabulary as voc
-from lexiforge.operators.ranking import top_k_per_group
 from lexiforge.session import run_folder
 from lexiforge.sources.tables import load
 
@@ -55,15 +54,17 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_k: int = 14)
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k))).cast("double").alias("approx_words"))
 
 
-def approx_top_tokens(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The k most frequent tokens per corpus language.
+def approx_top_tokens(spark: SparkSession, tables_dir: str, k: int = 20, tracked: int = 200_000) -> DataFrame:
+    """The k most frequent tokens per corpus language, from frequent-item sketches.
 
-    Token counts are aggregated with a map-side partial step, so the shuffle
-    carries one row per (task, language, token) - the vocabulary, not the text -
-    and the ranking keeps at most k rows per group per task before its shuffle."""
-    counts = token_counts(load(spark, tables_dir, "corpus_lines"))
-    ranked = top_k_per_group(counts, ["language"], [F.col("n").desc(), F.col("token")], k)
-    return ranked.select("language", "rank", "token", F.col("n").cast("double").alias("n"))
+    Each task counts at most ``tracked`` tokens per language and drops the rarest when they are more;
+    the sketches merge to one, so neither the text nor its vocabulary is shuffled. A count is short by at most
+    about 3 in ``tracked`` of all tokens of the language."""
+    tokens_ = corpus_tokens(load(spark, tables_dir, "corpus_lines"))
+    top = tokens_.groupBy("language").agg(F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("top"))
+    by_count = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("n"), t["item"].alias("token"))))
+    return (top.select("language", F.posexplode(by_count).alias("rank", "t"))
+            .select("language", (F.col("rank") + 1).alias("rank"), "t.token", (-F.col("t.n")).cast("double").alias("n")))
 
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)

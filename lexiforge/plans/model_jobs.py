@@ -11,7 +11,7 @@ from lexiforge.functions.text import number_char
 from lexiforge.operators import difficulty as D
 from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
-from lexiforge.schemas import FINISHED, LEDGER_COLUMNS, STAGED_KEY, WAITING_AI_PROCESSING
+from lexiforge.schemas import EASY, FINISHED, HARD, LEDGER_COLUMNS, MEDIUM, STAGED_KEY, WAITING_AI_PROCESSING
 from lexiforge.session import run_folder
 from lexiforge.sources.keyed import read_keyed, replace_keys
 from lexiforge.sources.tables import load
@@ -32,13 +32,13 @@ def staged_enrichment(spark: SparkSession, tables_dir: str, out: str) -> DataFra
     return write_zone(voc.enrich(raw, lexicon), f"{out}/pre-processed", ["language"])
 
 
-def pair_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weighted feature points of the staged words. Both features depend on the word and its
-    translation alone, so neither the lexicon nor the other columns are read."""
+def pair_points(spark: SparkSession, tables_dir: str, *by: str) -> DataFrame:
+    """Weighted feature points of the staged words, per language and the columns ``by``. Both features
+    depend on the word and its translation alone, so the lexicon isn't read."""
     rows = voc.collapse_repeats(voc.complete_rows(load(spark, tables_dir, "raw_vocab")))
-    pairs = rows.groupBy("language", "word", "translation").agg(F.count("*").alias("n"))
+    pairs = rows.groupBy("language", *by, "word", "translation").agg(F.count("*").alias("n"))
     scored = pairs.withColumn("matched", matched_chars("word", "translation"))
-    return (scored.groupBy("language", distance_from_matched(F.col("matched"), F.col("word"), F.col("translation")).cast("double").alias("similarity_score"),
+    return (scored.groupBy("language", *by, distance_from_matched(F.col("matched"), F.col("word"), F.col("translation")).cast("double").alias("similarity_score"),
                            number_char("word").alias("number_char")).agg(F.sum("n").alias("n_rows")))
 
 
@@ -193,3 +193,24 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str, model_dir: str |
     return (D.assign(before, again).groupBy("language")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.when(F.col("cluster") == F.col("_before"), F.col("n_rows")).otherwise(0)).alias("n_same"))
             .join(F.broadcast(spark.createDataFrame([*same.items()], "language string, same_centres boolean")), "language"))
+
+
+def difficulty_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language and category, the share of published words whose label changes under a freshly fitted model.
+
+    Labels depend on the two features alone, so both models label distinct feature points. The saved model
+    and the published words stay as they are."""
+    saved = load(spark, tables_dir, "difficulty_model")
+    points = pair_points(spark, tables_dir, "category").join(F.broadcast(saved.select("language").distinct()), "language").cache()
+    fresh = D.fit_models(points.groupBy("language", *D.FEATURES).agg(F.sum("n_rows").alias("n_rows")))
+    old = D.label(D.assign(points, saved), saved).select("language", "category", *D.FEATURES, "n_rows", F.col("difficulty").alias("_old"))
+    new = D.label(D.assign(old, fresh), fresh)
+    place = {EASY: 0, MEDIUM: 1, HARD: 2}
+    order = F.create_map(*[F.lit(x) for pair in place.items() for x in pair])[F.col("difficulty")]
+    centres = (fresh.join(D.cluster_labels(fresh), ["language", "cluster"]).groupBy("language")
+               .agg(F.array_sort(F.collect_list(F.struct(order.alias("place"), F.array("z_similarity", "z_length").alias("z")))).alias("_c"))
+               .select("language", F.flatten(F.transform("_c", lambda c: c["z"])).alias("fresh_centres")))
+    changed = F.sum(F.when(F.col("difficulty") != F.col("_old"), F.col("n_rows")).otherwise(0))
+    return (new.groupBy("language", "category").agg(F.sum("n_rows").alias("n_words"), changed.alias("n_changed"))
+            .join(F.broadcast(centres), "language")
+            .select("language", "category", "n_words", "n_changed", (F.col("n_changed") / F.col("n_words")).alias("share_changed"), "fresh_centres"))

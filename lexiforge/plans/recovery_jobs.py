@@ -10,7 +10,9 @@ from lexiforge.functions.text import is_filled
 from lexiforge.operators import difficulty as D
 from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
-from lexiforge.plans.model_jobs import grade, publish
+from lexiforge.plans.ledger_jobs import parsed_url_lists
+from lexiforge.plans.model_jobs import LIST_KEY, grade, publish
+from lexiforge.plans.page_jobs import scrape
 from lexiforge.schemas import (DEFAULT_HOST, EASY, ERROR_AI_PROCESSING, ERROR_PROCESSING, ERROR_SCRAPING, FILE_NOT_FOUND, FINISHED,
                                HARD, LANGUAGE_NOT_FOUND, LEDGER_COLUMNS, MEDIUM, WAITING_AI_PROCESSING, WAITING_PROCESSING,
                                WAITING_SCRAPING)
@@ -127,3 +129,32 @@ def requeue_changed_lists(spark: SparkSession, tables_dir: str, out_dir: str | N
     jobs = write_table(finished.join(changed, ["language", "scrap_url"]).select("job_id", *changed.columns), f"{out}/changed")
     write_version(L.set_status_for_jobs(ledger, jobs, FINISHED, WAITING_SCRAPING), f"{out}/ledger")
     return jobs
+
+
+def publish_requested_lists(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None, run_date: str = "2026-06-01",
+                            out_dir: str | None = None) -> DataFrame:
+    """Take the requested lists (language, scrap_url; by default all in the saved URL lists) from page to published words.
+
+    A request is checked like a waiting job, whatever state the ledger has for it, and gets a job if it has
+    none. Rejected requests are written with their reason. After the words, the ledger finishes the published lists
+    and puts the rejected ones in error, so running again changes nothing."""
+    out = out_dir or run_folder(spark, "publish_requested_lists")
+    if requests is None:
+        requests = parsed_url_lists(load(spark, tables_dir, "url_list_files")).where(~F.col("corrupt"))
+    requests = write_table(requests.select(*LIST_KEY).distinct(), f"{out}/requests")
+    languages, lexicon, model, snapshots = (load(spark, tables_dir, name) for name in ("lang_config", "lexicon", "difficulty_model", "page_snapshots"))
+    queue = requests.select(F.lit(0).cast("long").alias("job_id"), *LIST_KEY, F.lit(WAITING_SCRAPING).alias("status"),
+                            F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("string").alias("created_date"))
+    rows, checked, _ = scrape(queue, F.broadcast(languages), snapshots, run_date)
+    checked = write_table(checked.select(*LIST_KEY, "reason"), f"{out}/checked")
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{out}/rejects")
+
+    staged = write_zone(rows.withColumn("staged_date", F.to_date(F.lit(run_date))), f"{out}/raw-data", ["language"])
+    graded = write_zone(grade(voc.enrich(staged, lexicon), model), f"{out}/post-processed", ["language"])
+    publish(spark, graded, f"{out}/words", checked.where(F.col("reason").isNull()))
+
+    ledger = L.insert_missing(load(spark, tables_dir, "crawl_jobs").select(*LEDGER_COLUMNS), requests)
+    outcome = F.when(F.col("reason").isNull(), FINISHED).otherwise(ERROR_SCRAPING)
+    states = ledger.select("job_id", *LIST_KEY).join(checked, LIST_KEY).select("job_id", outcome.alias("status"))
+    write_version(L.set_states(ledger, states), f"{out}/ledger")
+    return graded.select(*LIST_KEY, "pos", "translation", "word", "category", "number_char", "frequency", "similarity_score", "difficulty")

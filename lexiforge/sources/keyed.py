@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 
 from lexiforge.sources.zones import read_latest, write_version
 
-BUCKETS = 256
+BUCKETS = 64
 
 
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
 
+def _same(keys: Sequence[str]) -> list[Column]:
+    """The rows "old" and "new" have equal keys, null being equal to null."""
+    return [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+
+
 def _index(spark: SparkSession, root: str) -> dict[int, str]:
     """The folder of each bucket that holds rows; never more than ``BUCKETS`` entries."""
     index = read_latest(spark, f"{root}/index")
@@ -35,13 +40,14 @@ def _read(spark: SparkSession, index: dict[int, str], schema) -> DataFrame:
 
 def read_keyed(spark: SparkSession, root: str, schema, wanted: DataFrame | None = None) -> DataFrame:
     """The rows of the table at ``root``; none if nothing was written there. With ``wanted``, a table of
-    keys, only its rows are given and only its buckets read."""
+    keys, only their rows are given and only their buckets read."""
     index = _index(spark, root)
     if wanted is None:
         return _read(spark, index, schema)
     keys = wanted.columns
     touched = {r[0] for r in wanted.select(_bucket(keys)).distinct().collect()}
-    return _read(spark, {b: f for b, f in index.items() if b in touched}, schema).join(wanted, keys, "left_semi")
+    rows = _read(spark, {b: f for b, f in index.items() if b in touched}, schema)
+    return rows.alias("old").join(wanted.alias("new"), _same(keys), "left_semi")
 
 
 def replace_keys(rows: DataFrame, root: str, keys: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
@@ -53,8 +59,7 @@ def replace_keys(rows: DataFrame, root: str, keys: Sequence[str], replaced: Data
     touched = {r[0] for r in replaced.select(_bucket(keys)).distinct().collect()}
     index = _index(spark, root)
     old = _read(spark, {b: folder for b, folder in index.items() if b in touched}, rows.schema).alias("old")
-    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
-    kept = old.join(replaced.alias("new"), same, "left_anti")
+    kept = old.join(replaced.alias("new"), _same(keys), "left_anti")
     folder = f"{root}/data/{uuid.uuid4().hex}"
     bucketed = kept.unionByName(rows).withColumn("bucket", _bucket(keys))
     bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)

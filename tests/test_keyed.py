@@ -25,7 +25,7 @@ def test_keys_are_replaced_and_other_buckets_left_alone(spark, tmp_path):
         assert rows(replace_keys(change, root, ["key"], gone)) == expected
     written = [p for p in set(tmp_path.rglob("*.parquet")) - before if "data" in p.parts]
     assert 0 < len({p.parent.name for p in written}) <= 3
-    assert rows(read_keyed(spark, root, SCHEMA, gone)) == [("k7", 1000)]
+    assert rows(read_keyed(spark, root, SCHEMA, gone)) == [("k7", 1000), (None, 2)]
     assert rows(read_keyed(spark, root, SCHEMA, gone.limit(0))) == []
 
 
