@@ -66,9 +66,12 @@ def word_parts(value: Column) -> Column:
 
 
 def common_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Those of ``wanted`` (word) that at least ``WORD_DOCS`` documents use as words of their own."""
+    """Those of ``wanted`` (word) that at least ``WORD_DOCS`` documents use as words of their own.
+
+    Words are counted before they are joined, so that each task passes on a word once at most."""
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))).alias("word")).filter(F.length("word") >= 4)
-    return words.join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= WORD_DOCS).select("word")
+    counts = words.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= WORD_DOCS)
+    return counts.join(wanted, "word", "left_semi").select("word")
 
 
 def with_features(found: DataFrame, docs: DataFrame) -> DataFrame:
