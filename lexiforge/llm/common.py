@@ -12,7 +12,7 @@ from lexiforge.session import run_folder, table_path
 #: A word is a run of characters other than the six ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
-#: Values that one memo of a Python worker holds before it starts afresh.
+#: Values that one memo of a Python worker holds before it starts afresh, unless it says otherwise.
 MEMORY = 400_000
 
 
@@ -54,13 +54,13 @@ def ascii_lower_bytes(text: str) -> bytes:
 class Memo(dict):
     """A dictionary that works out missing values and forgets all when it is full."""
 
-    def __init__(self, make):
+    def __init__(self, make, size: int = MEMORY):
         super().__init__()
-        self.make = make
+        self.make, self.size = make, size
 
     def __missing__(self, key):
         value = self.make(key)
-        if len(self) >= MEMORY:
+        if len(self) >= self.size:
             self.clear()
         self[key] = value
         return value

@@ -10,9 +10,9 @@ similarity, plus a little for collisions, which the estimate takes off again.
 Search: registers are banded, and documents that agree on a whole band become candidates. To list all
 pairs of a large group would be hopeless, so each band compares its documents with one leader only,
 the one that agrees with others most often, which in a group of copies is close to the original.
-Most groups are connected by that. What may still be linked across components is searched again with
-many longer bands, in which only close pairs meet. Shingles that one document alone has bound what it
-can share with any other, which rules out most copies that are just too different to be linked.
+Most groups are connected by that. What may still be linked across components is found exactly, by the
+edits that turn the leader's set into a document's: two copies that are linked to each other but not both
+to their leader must share many edits, so they meet at one of the rarest.
 Candidates that the sketches put far below the limit are dropped, and the rest compared on their full sets.
 """
 
@@ -34,17 +34,16 @@ PERCENT, CLEANING_PERCENT = 85, 80
 REGISTERS = 256
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
-#: How many bands each search has, and the chance with which a pair at the limit agrees on one of them.
-#: All bands share the registers and so tend to fail together. Simulated with that, either search misses
+#: How many bands there are, and the chance with which a pair at the limit agrees on one of them.
+#: All bands share the registers and so tend to fail together. Simulated with that, the search misses
 #: a pair at a limit of 80% or 85% with a probability under 1e-6.
 BANDS, BAND_CHANCE = 32, 0.37
-LONG_BANDS, LONG_CHANCE = 256, 0.13
 #: Estimates so many deviations below the limit rule a pair out.
 DEVIATIONS = 5
 
 SKETCH = StructType([*[StructField(name, LongType()) for name in ("n_shingles", "set_a", "set_b")], StructField("registers", BinaryType())])
 
-_word_hashes = Memo(xxhash.xxh64_intdigest)
+_word_hashes = Memo(xxhash.xxh64_intdigest, 50_000)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -97,17 +96,11 @@ BORROWING = [np.random.default_rng(i).permutation(REGISTERS) for i in range(200)
 
 
 def band_places(percent: int) -> np.ndarray:
-    """The registers of each band of the first search."""
+    """The registers of each band."""
     rows = int(np.log(BAND_CHANCE) / np.log(percent / 100))
     return np.stack([np.random.default_rng(5000 + i).permutation(REGISTERS)[:rows] for i in range(BANDS)])
 
 
-def long_band_places(percent: int) -> np.ndarray:
-    """The registers of each band of the second search."""
-    rows = int(np.log(LONG_CHANCE) / np.log(percent / 100))
-    return np.stack([np.random.default_rng(1000 + i).permutation(REGISTERS)[:rows] for i in range(LONG_BANDS)])
-
-
 def lowest_estimate(percent: int) -> float:
     """Pairs with a lower estimate are not compared."""
     limit = percent / 100
@@ -165,8 +158,13 @@ def packed_set(texts: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(ArrayType(LongType()))
-def listed_set(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingle_set(t).view(np.int64) for t in texts], dtype=object)
+def edits(sets: pd.Series, leader_sets: pd.Series, leaders: pd.Series) -> pd.Series:
+    """The shingles that only one of two sets has, under names of their own for each leader."""
+    out = []
+    for x, y, leader in zip(sets, leader_sets, leaders):
+        found = np.setxor1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)
+        out.append(mix(found ^ mix(np.array([leader]).astype(np.uint64))).view(np.int64))
+    return pd.Series(out, dtype=object)
 
 
 @F.pandas_udf(BooleanType())
@@ -192,41 +190,63 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
     return materialise(likely.join(side("a"), "a").join(side("b"), "b").filter(are_linked("set_a", "set_b", F.lit(percent))).select("a", "b").distinct(), "duplicate-links")
 
 
-def leader_pairs(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The members ``(key, id)`` of each band with several documents, and each with its leader."""
+def leader_pairs(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members ``(key, id)`` of each band with several documents, its leader ``(key, b)``, and the pairs of both."""
     banded = classes.select("id", F.explode(band_keys(F.col("registers"), band_places(percent))).alias("key"))
     banded = materialise(banded, "duplicate-bands")
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialise(banded.join(shared, "key"), "duplicate-members")
     fame = members.groupBy("id").agg(F.sum(F.log("n")).alias("fame"))
     leaders = members.join(fame, "id").groupBy("key").agg(F.max(F.struct(F.round("fame", 6), "id")).alias("top")).select("key", F.col("top.id").alias("b"))
-    return members.select("key", "id"), members.join(leaders, "key").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
+    leaders = materialise(leaders, "duplicate-leaders")
+    return members.select("key", "id"), leaders, members.join(leaders, "key").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
-def lone_shingles(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(id, n_alone)``: how many shingles of a document of ``ids`` no other of them has, if any."""
-    shingles = docs.join(ids.select("id"), "id").select("id", F.explode(listed_set("text")).alias("shingle"))
-    return (shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).filter("n = 1")
-            .groupBy("id").agg(F.count("*").alias("n_alone")))
+def open_documents(members: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(leader, id, component)`` for all documents of bands that still hold several components."""
+    placed = (members.join(leaders, "key").join(groups, F.col("id") == F.col("node"), "left")
+              .select("key", F.col("b").alias("leader"), "id", F.coalesce("component", "id").alias("component")))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    return placed.join(open_keys.select("key"), "key").select("leader", "id", "component").distinct()
 
 
-def remaining_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents that share a band but no component so far, if they share a long band."""
-    placed = members.join(groups, members["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    open_docs = materialise(placed.join(open_keys.select("key"), "key").select("id", "component").distinct(), "duplicate-open")
-    # A link still to be found joins two open documents, so both share only what is not theirs alone.
-    bounded = (open_docs.join(classes, "id").join(lone_shingles(open_docs, docs), "id", "left")
-               .withColumn("common", F.col("n_shingles") - F.coalesce("n_alone", F.lit(0)))
-               .filter(100 * F.col("common") >= percent * F.col("n_shingles")))
-    keys = (bounded.select("id", "component", "n_shingles", "common", F.explode(band_keys(F.col("registers"), long_band_places(percent))).alias("key")))
-    keys = materialise(keys, "duplicate-long-bands")
-    mixed = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    keys = materialise(keys.join(mixed, "key"), "duplicate-long-members")
-    side = lambda x: keys.select("key", F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", "n_shingles", "common")])
-    both = F.least("common_a", "common_b")
-    may_reach = 100 * both >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - both)
-    return side("a").join(side("b"), "key").filter(F.expr("component_a < component_b") & may_reach).select("a", "b").distinct()
+def remaining_pairs(near: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``near`` (leader, id, component) that may be linked, have one leader and are of two components.
+
+    Let X be the edits of a document, the shingles in which it differs from its leader L, and t = (100 - percent) /
+    (100 + percent). Two sets are linked if they differ in at most t of their summed sizes, and two documents
+    differ in the edits that only one of them has. So if y is not linked to L, it can be linked to x only if
+    they share more than (|X| + t (|L| - |x|)) / 2 edits; whatever y is, they share at least (|X| - t (|x| + |L|)) / 2.
+    Of the edits found in several components, rarest first, one of the first few must then be common to both.
+    """
+    ids = near.select("id").union(near.select("leader")).distinct()
+    sets = materialise(docs.join(ids, "id").select("id", packed_set("text").alias("set")), "duplicate-open-sets")
+    leader_sets = sets.select(F.col("id").alias("leader"), F.col("set").alias("leader_set"))
+    size = lambda c: F.octet_length(c) / 8
+    edited = near.join(sets, "id").join(leader_sets, "leader").select(
+        F.monotonically_increasing_id().alias("row"), "id", "component", size("set").cast("long").alias("n"),
+        size("leader_set").cast("long").alias("n_leader"), edits("set", "leader_set", "leader").alias("edits"))
+    edited = materialise(edited.withColumn("x", F.size("edits").cast("long")).filter("x > 0"), "duplicate-edits")
+    each = edited.select("row", "component", F.explode("edits").alias("edit"))
+    common = each.groupBy("edit").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    shared = each.join(common.select("edit", "times"), "edit").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("times", "edit"))).alias("shared"))
+
+    far, near_by = 100 + percent, 100 - percent
+    first = (edited.drop("edits").join(shared, "row").withColumn("m", F.size("shared"))
+             .withColumn("linked", F.expr(f"x * {far} <= (n + n_leader) * {near_by}"))
+             .withColumn("short", F.expr(f"m - floor((x * {far} + (n_leader - n) * {near_by}) / {2 * far})"))
+             .withColumn("long", F.expr(f"m + 1 - greatest(1, ceil((x * {far} - (n + n_leader) * {near_by}) / {2 * far}))"))
+             .withColumn("take", F.greatest(F.lit(0), F.when(F.col("linked"), F.col("short")).otherwise(F.col("long"))).cast("int")))
+    first = first.select("id", "component", "n", "x", "m", "linked", "short", F.posexplode(F.slice("shared", F.lit(1), F.col("take"))).alias("place", "s"))
+    first = materialise(first.select("id", "component", "n", "x", "linked", (F.col("place") < F.col("short")).alias("early"),
+                                     (F.col("m") - F.col("place")).alias("rest"), F.col("s.edit").alias("edit")), "duplicate-first-edits")
+    side = lambda rows, name: rows.select("edit", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "component", "n", "x", "rest")])
+    # What follows the first common edit bounds how many there are.
+    enough = F.expr(f"2 * {far} * least(rest_a, rest_b) >= (x_a + x_b) * {far} - (n_a + n_b) * {near_by}")
+    strangers, friends = first.filter("not linked"), first.filter("linked")
+    found = (side(strangers.filter("early"), "a").join(side(strangers.filter("early"), "b"), "edit").filter(F.expr("component_a < component_b") & enough)
+             .union(side(friends, "a").join(side(strangers, "b"), "edit").filter(F.expr("component_a != component_b") & enough)))
+    return found.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
 def duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
@@ -240,9 +260,10 @@ def duplicate_groups(docs: DataFrame, percent: int) -> DataFrame:
     same = ["set_a", "set_b", "n_shingles"]
     first = materialise(sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first")), "duplicate-classes")
     classes = materialise(sketches.join(first.select(F.col("first").alias("id"), *same), ["id", *same]).select("id", "n_shingles", "registers").dropDuplicates(["id", "n_shingles"]), "duplicate-classes")
-    members, pairs = leader_pairs(classes, percent)
+    members, leaders, pairs = leader_pairs(classes, percent)
     links = confirmed(pairs, classes, docs, percent)
-    more = confirmed(remaining_pairs(members, classes, connected_components(links), docs, percent), classes, docs, percent)
+    near = materialise(open_documents(members, leaders, connected_components(links)), "duplicate-open")
+    more = confirmed(remaining_pairs(near, docs, percent), classes, docs, percent)
     groups = materialise(connected_components(links.union(more)), "duplicate-groups")
     named = materialise(first.join(groups, first["first"] == groups["node"], "left").select(*same, F.coalesce("component", "first").alias("component")), "duplicate-names")
     return sketches.join(named, same, "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))

@@ -40,6 +40,20 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_links_between_copies_that_are_far_from_their_leader(spark):
+    # Copies of one text, most just under the limit; some are closer to each other than to the text.
+    rows = [(i, edited(edited(prose(3, 200), i % 7, i % 40), i % 3, 1000 + i)) for i in range(240)]
+    sets = {i: shingles(t) for i, t in rows}
+    for percent in (80, 85):
+        linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+        to_leader = {i: 0 if (0, i) in linked or i == 0 else i for i in sets}
+        near = spark.createDataFrame([(0, i, group) for i, group in to_leader.items()], "leader long, id long, component long")
+        docs = spark.createDataFrame(rows, "id long, text string")
+        found = {(min(r), max(r)) for r in map(tuple, near_duplicates.remaining_pairs(near, docs, percent).collect())}
+        open_pairs = {(a, b) for a in sets for b in sets if 0 < a < b and to_leader[a] != to_leader[b]}
+        assert linked & open_pairs <= found <= open_pairs and linked & open_pairs and len(found) < len(open_pairs) / 4
+
+
 def test_cleaning_drops_copies_from_80_percent_on(spark):
     rows = [(i, edited(prose(i // 2, 200), 4 * (i % 2), i)) for i in range(60)]
     sets = [shingles(t) for _, t in rows]
@@ -50,9 +64,8 @@ def test_cleaning_drops_copies_from_80_percent_on(spark):
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-@pytest.mark.parametrize("search", ["band_places", "long_band_places"])
-def test_pairs_at_the_limit_share_a_band(search, percent):
-    places, size, rng = getattr(near_duplicates, search)(percent), near_duplicates.REGISTERS, np.random.default_rng(2)
+def test_pairs_at_the_limit_share_a_band(percent):
+    places, size, rng = near_duplicates.band_places(percent), near_duplicates.REGISTERS, np.random.default_rng(2)
     in_band = np.zeros((size, len(places)), np.float32)
     for i, place in enumerate(places):
         in_band[place, i] = 1
