@@ -92,10 +92,11 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def candidates(spark: SparkSession, path: str, keep: Callable[[Column], Column]) -> DataFrame:
-    """``(file, place, start, next, header, kept)``: every place where a record may begin.
+    """``(file, start, step, mark, next, header, kept)``: every place where a record may begin.
 
     ``next`` is where its successor must begin, null if what follows is no header. If the next
     candidate is right there, ``header`` and ``kept`` (what ``keep`` makes of the payload) are set.
+    ``step`` and ``mark``, the length and a hash, tell the pieces of a file apart by what they hold.
     Offsets are running sums of lengths: inside a block of a file, and over its blocks.
     """
     header = F.substring_index("value", HEADER_END, 1)
@@ -105,7 +106,7 @@ def candidates(spark: SparkSession, path: str, keep: Callable[[Column], Column])
                     long(F.octet_length(header)) + len(HEADER_END) + long(size) + len(RECORD_END))
     fits = F.coalesce(length == F.octet_length("value"), F.lit(False))
     pieces = materialise(scan(spark, path).select(
-        "file", "part", "place", long(F.octet_length("value") + len(MAGIC)).alias("step"), length.alias("length"),
+        "file", "part", "place", F.xxhash64("value").alias("mark"), long(F.octet_length("value") + len(MAGIC)).alias("step"), length.alias("length"),
         F.when(fits, header).alias("header"), F.when(fits, keep(record_parts(F.col("value"))[1])).alias("kept")), "warc-pieces")
     parts = pieces.groupBy("file", "part").agg(F.sum("step").alias("all"))
     before = F.sum("all").over(Window.partitionBy("file").orderBy("part")) - F.col("all")
@@ -113,7 +114,7 @@ def candidates(spark: SparkSession, path: str, keep: Callable[[Column], Column])
     start = F.col("before") + F.col("inside") - F.col("step") - len(MAGIC)
     return (pieces.withColumn("inside", inside).join(parts.select("file", "part", before.alias("before")), ["file", "part"])
             .withColumn("start", start).filter("start >= 0")  # the first piece of a file stands before its first record
-            .select("file", "place", "start", (F.col("start") + len(MAGIC) + F.col("length")).alias("next"), "header", "kept"))
+            .select("file", "start", "step", "mark", (F.col("start") + len(MAGIC) + F.col("length")).alias("next"), "header", "kept"))
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -142,11 +143,14 @@ def read_archives(spark: SparkSession, path: str, keep: Callable[[Column], Colum
     """
     found = materialise(candidates(spark, path, keep), "warc-candidates")
     known = found.join(reachable(found).withColumn("reached", F.lit(True)), ["file", "start"], "left")
-    # False starts cut some records in pieces. Fetch those again and join them up.
+    # False starts cut some records in pieces. Fetch those again and join them up. A second scan may split
+    # the files elsewhere, so pieces are known by what they hold, and one of equal pieces stands for all.
     owner = F.last(F.when(F.col("reached"), F.col("start")), ignorenulls=True).over(Window.partitionBy("file").orderBy("start"))
-    cut = (known.select("file", "place", "start", "reached", F.col("header").isNull().alias("open")).withColumn("owner", owner)
-           .filter("owner is not null and (open or reached is null)").select("place", "start", "owner"))
-    pieces = scan(spark, path).join(materialise(cut, "warc-cut"), "place")
+    cut = (known.select("file", "step", "mark", "start", "reached", F.col("header").isNull().alias("open")).withColumn("owner", owner)
+           .filter("owner is not null and (open or reached is null)").select("file", "step", "mark", "start", "owner"))
+    cut, named = materialise(cut, "warc-cut"), ["file", "step", "mark"]
+    again = scan(spark, path).select("file", (F.octet_length("value") + len(MAGIC)).cast("long").alias("step"), F.xxhash64("value").alias("mark"), "value")
+    pieces = again.join(cut.select(*named).distinct(), named).dropDuplicates(named).join(cut, named)
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "value"))), lambda x: x["value"]), MAGIC)
     header, payload = record_parts(F.col("text"))
     glued = pieces.groupBy("file", "owner").agg(text.alias("text")).select(header.alias("header"), keep(payload).alias("kept"))
