@@ -123,9 +123,12 @@ def identify(rows: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
     ``key`` (anything), ``text``, ``declared``, ``suggested`` and ``host``, of which any may be null.
 
     Without any evidence a row gets the most probable language of the whole corpus. Ties go to
-    the language whose code comes first. Rows without a host share one.
+    the language whose code comes first. Rows without a host share one. Without ``languages``, because
+    no text is labelled, every language is null.
     """
     host = F.coalesce("host", F.lit(""))
+    if not languages:
+        return rows.select("key", host.alias("host"), F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
     evidence = added(added(text_evidence(rows.sparkSession, F.col("text"), languages, model), one_hot(F.col("declared"), languages, DECLARED_ODDS)),
                      one_hot(F.col("suggested"), languages, ADDRESS_ODDS))
     # Only the small table of evidence is read twice, not the texts.

@@ -136,3 +136,9 @@ def test_language_from_text_markup_and_host(spark):
     assert len(rows) == docs.count() + len(pages)
     assert all(by_doc[i] == ("en" if i < 100 else "de") for i in by_doc if i != 300)
     assert all(by_page[i] == "de" for i in (*range(20), 50, 51, 52)), "text, address, host and markup each decide"
+
+
+def test_no_language_where_no_text_is_labelled(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/de/", "<html lang=de>text</html>")], "page_id long, url string, html string")
+    folder = folder_with(documents=documents(spark, [(1, "some text", None), (2, None, None)]), pages=pages)
+    assert [(r.language, r.probability) for r in language_id.identify_languages(spark, folder).collect()] == [(None, None)] * 3
