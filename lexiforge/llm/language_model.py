@@ -10,8 +10,9 @@ The network is trained by truncated backpropagation: gradients stop at the windo
 does not. Scoring carries the state through all windows too, so a long document's probability is that
 of the whole document.
 
-It learns from every training document. They are dealt into shares of similar size by hash. In each pass
-every share goes on from the same weights in a task of its own, and the next pass begins at their average.
+It reads every training document once, in rounds over a part of them each. A round's documents are dealt
+into shares of similar size by hash. Every share goes on from the same weights in a task of its own, and the
+next round begins at their average.
 
 The counts come from all training documents. They are too many to hand to every task, so only the
 frequent words travel to the text, and the rare words of a text travel to their counts.
@@ -38,8 +39,10 @@ CLASSES, CLASS_SIZE = 16, 16
 #: Symbols of single words; the others stand for the endings of all remaining words.
 SINGLE = 128
 HIDDEN = 16
-WINDOW, LANES, EPOCHS, RATE = 32, 64, 4, 0.01
-#: Training tokens that one task takes, about: enough for a thousand updates between two averages.
+WINDOW, ROUNDS, RATE = 32, 4, 0.01
+#: Documents that are read side by side: as many as leave a share this many updates, up to a limit.
+LANES, UPDATES = 256, 240
+#: Training tokens that one task takes in a round, about.
 SHARE_TOKENS = 2_000_000
 #: Shares that are averaged in one task before the driver gets the result.
 AVERAGED = 32
@@ -147,13 +150,13 @@ class GatedModel:
         grad["inputs"][found] = np.add.reduceat(np.concatenate(outer[::-1])[order], first)
         return {k: v / target.size for k, v in grad.items()}, h
 
-    def fit_pass(self, documents: list[np.ndarray], done: int, first: dict[str, np.ndarray], second: dict[str, np.ndarray]) -> None:
-        """One pass of Adam after ``done`` others, with its moments ``first`` and ``second``. The documents
-        follow each other in ``LANES`` lanes; the first ones also fill the end of the last lane."""
+    def fit_round(self, documents: list[np.ndarray], done: int, first: dict[str, np.ndarray], second: dict[str, np.ndarray]) -> None:
+        """One round of Adam after ``done`` others, with its moments ``first`` and ``second``. The documents
+        follow each other in lanes; the first ones also fill the end of the last lane."""
         flow = np.concatenate(documents)
         starts = np.zeros(len(flow), bool)
         starts[np.cumsum([0, *map(len, documents[:-1])])] = True
-        lanes = min(LANES, len(flow))
+        lanes = min(LANES, max(1, len(flow) // (WINDOW * UPDATES)))
         steps = -(-len(flow) // lanes)
         flow, starts = (np.resize(x, steps * lanes).reshape(lanes, steps).T.copy() for x in (flow, starts))
         starts[0] = True
@@ -161,7 +164,7 @@ class GatedModel:
         h = np.zeros((lanes, HIDDEN), np.float32)
         for n, t in enumerate(range(0, steps, WINDOW), done * windows + 1):
             grad, h = self.gradients(h, flow[t:t + WINDOW], starts[t:t + WINDOW])
-            rate = RATE * (1 - 0.9 * n / (EPOCHS * windows))
+            rate = RATE * (1 - 0.9 * n / (ROUNDS * windows))
             for k, g in grad.items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
@@ -246,7 +249,7 @@ def unpacked(state: np.ndarray) -> list[dict[str, np.ndarray]]:
 
 
 def train_share(state: np.ndarray, done: int):
-    """One pass over the documents of a share, from ``state`` on."""
+    """One round over the documents of a share, from ``state`` on."""
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"place": [], "symbols": []}), *(b for b in batches if len(b))])
@@ -254,7 +257,7 @@ def train_share(state: np.ndarray, done: int):
             documents = [np.frombuffer(x, np.uint8).astype(np.int64) for x in rows.sort_values(["place", "symbols"])["symbols"]]
             model = GatedModel()
             model.weights, first, second = unpacked(state)
-            model.fit_pass(documents, done, first, second)
+            model.fit_round(documents, done, first, second)
             share = TaskContext.get().partitionId()
             yield pd.DataFrame({"share": [share], "team": [share // AVERAGED], "n": [sum(map(len, documents))], "state": [packed([model.weights, first, second]).tobytes()]})
 
@@ -270,14 +273,15 @@ def average(shares: pd.DataFrame) -> pd.DataFrame:
 
 
 def train(training: DataFrame, vocabulary: Vocabulary, n_tokens: int) -> GatedModel:
-    """The network after ``EPOCHS`` passes over all of ``training`` (doc_id, text)."""
+    """The network after ``ROUNDS`` rounds, which together read all of ``training`` (doc_id, text) once."""
     symbols = materialise(training.select(F.xxhash64("doc_id").alias("place"), "text").mapInPandas(encode(vocabulary), "place long, symbols binary"), "model-symbols")
-    shares = -(-max(n_tokens, 1) // SHARE_TOKENS)
-    dealt = symbols.repartitionById(shares, F.pmod("place", F.lit(shares)).cast("int"))
+    shares = -(-max(n_tokens, 1) // (ROUNDS * SHARE_TOKENS))
+    turn, share = F.pmod("place", F.lit(ROUNDS)), F.pmod(F.shiftright("place", 8), F.lit(shares)).cast("int")
     columns, model = "share long, team long, n long, state binary", GatedModel()
     nothing = {k: np.zeros_like(v) for k, v in model.weights.items()}
     state = packed([model.weights, nothing, nothing])
-    for done in range(EPOCHS):
+    for done in range(ROUNDS):
+        dealt = symbols.filter(turn == done).repartitionById(shares, share)
         teams = dealt.mapInPandas(train_share(state, done), columns).groupBy("team").applyInPandas(average, columns).toPandas()
         if len(teams):
             state = np.frombuffer(average(teams)["state"][0], np.float32)
