@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -169,6 +170,25 @@ def test_archives_survive_record_marks_in_payloads(spark):
         assert tuple(out[page_id])[:5] == (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "revisit" if original else "response", original)
 
 
+def test_archives_are_read_alike_however_they_are_split(spark, monkeypatch):
+    # Records inside payloads, made up to mislead the reader; every scan splits the files at other places.
+    inner = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    rows = [(i, "u", f"{i} {inner} middle {i} {inner}{'x' * 50 * i} end") for i in range(60)]
+    folder, sizes, scan = tempfile.mkdtemp(prefix="run-archives-") + "/a", iter([700, 2900, 11_000]), warc.scan
+
+    def split_anew(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(next(sizes)))
+        return scan(*args)
+
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), folder)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(warc, "scan", split_anew)
+    try:
+        assert sorted(r.kept for r in warc.read_archives(spark, folder).collect()) == sorted(html for *_, html in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_pipeline_keeps_clean_documents(spark):
     item = prose(500, 40)
     rows = [(i, prose(i, 90), "en", f"s{i % 3}") for i in range(300)]
