@@ -2,12 +2,14 @@
 
 A page is a template with slots that the site fills in. Tokens of the template (an element at a
 certain place, a fixed label) occur equally often on the same pages, so tokens are grouped by their
-occurrence vector: how often each page of the host has them. A class of tokens that many pages share
-is part of the template. A class that occurs once a page is its frame; one that repeats, such as the
-items of a menu, nests in the frame's element around it.
+occurrence vector: how often each page of the host has them. The class that every page has once, with the
+page itself in it, is the frame. Other classes nest in it by their elements: a notice that some pages show is
+an element and its texts, which come and go together.
 
-What is left in the slots is the content. Fixed texts go, and so do slots that hold little but links
-and those whose element says that it is a menu, an advert, a form and the like.
+A text is part of the template if it lies inside an element of its own class. Any other text fills a
+slot, even if many pages repeat it. What is left in the slots is the content, without those that hold
+little but links and those whose element says that it is a menu, an advert, a form and the like.
+Hosts with fewer pages than a template needs have none.
 
 Vectors are never written out. Each page adds a hash of (page, count) to a token's sums, and equal
 vectors have equal sums, so the classes come from one grouped aggregation over all pages.
@@ -32,22 +34,36 @@ from lexiforge.llm.common import materialise, read_table
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 3
 #: A repeated element of the template with this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.8
+#: The class of such elements.
+MENU = 0
 
-PIECES = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|$)|<[/!?a-zA-Z][^>]*(?:>|$)|<|[^<]+", re.S | re.I)
+PIECES = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|$)|"
+                    r"""<[/!?a-zA-Z](?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*+(?:>|$)|<|[^<]+""", re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CLOSED_BY_ITSELF = {"li", "dt", "dd", "tr", "td", "th", "option"}
-#: Elements that never hold the article, and words of a class, id or role that say the same.
+#: Elements that never hold the article, and names (of a class, id or role) that say the same. A name may be made
+#: of several such words, and of words that only tell a place: ``site-footer`` is outside, ``share-price`` is not.
 OUTSIDE = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu"}
 OUTSIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
                  "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted",
-                 "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "header", "masthead"}
+                 "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+HEADERS = {"header", "masthead"}
+PLACES = {"area", "bar", "block", "bottom", "box", "container", "global", "inner", "left", "links", "list", "main", "page", "primary", "right", "secondary",
+          "section", "site", "slot", "top", "wrap", "wrapper"}
 ARTICLE = {"article", "main"}
 
 
+def names_outside(names: str, article: bool) -> bool:
+    """Whether one of the names of an element says that it isn't part of the article. An article has a header of its own."""
+    words = OUTSIDE_WORDS if article else OUTSIDE_WORDS | HEADERS
+    parts = [set(re.findall("[a-z]+", name)) for name in names.split()]
+    return any(p & words and p <= words | PLACES for p in parts)
+
+
 class Block:
     """A stretch of text between block elements."""
 
@@ -63,7 +79,7 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
     Elements left open are closed as browsers do: a new block ends an open paragraph, a new list
     item or table cell the one before it, and an end tag all that is open inside its element.
     """
-    blocks, places = [], Counter()
+    blocks, places = [], Counter([""])
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, outside, article
     block, links = Block("", False, False), 0
 
@@ -105,7 +121,7 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
             places[path] += 1
             if name not in VOID and not piece.endswith("/>"):
                 header = name == "header" and not article
-                outside = outside or name in OUTSIDE or header or (name not in {"html", "body"} | ARTICLE and not OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
+                outside = outside or name in OUTSIDE or header or (name not in {"html", "body"} | ARTICLE and names_outside(names, article))
                 stack.append((name, path, outside, article or name in ARTICLE or "main" in names.split()))
         if inline:
             links = sum(x[0] == "a" for x in stack)
@@ -150,7 +166,7 @@ def count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def template_tokens(pages: DataFrame) -> DataFrame:
-    """``(host, tokens)``: the texts and menu elements of each host's template.
+    """``(host, tokens, classes)``: the tokens that many pages of a host share, and the class of each.
 
     ``pages`` has host, key (any value that tells pages apart) and html. Hosts with fewer pages than a
     template needs have no row.
@@ -158,17 +174,25 @@ def template_tokens(pages: DataFrame) -> DataFrame:
     counts = pages.mapInPandas(count_tokens, "host string, token long, v1 long, v2 long, pages long, times long, chars long, linked long")
     sums = counts.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("v1", "v2", "pages", "times", "chars", "linked")])
     sums = materialise(sums.filter(F.col("pages") >= TEMPLATE_PAGES), "template-tokens")
-    # Every page has a root element, so the commonest token tells how many pages there are.
+    # Every page has the frame, so the commonest token tells how many pages there are.
     sizes = sums.groupBy("host").agg(F.max("pages").alias("all_pages"))
     shared = sums.join(sizes, "host").filter(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-    # Tokens with equal vectors form a class. It repeats if pages have it more than once.
-    classes = shared.groupBy("host", "v1", "v2").agg(
-        F.collect_list(F.struct("token", "chars", "linked")).alias("members"), (F.max("times") > F.max("pages")).alias("repeats"))
-    fixed = F.filter("members", lambda m: (m["chars"] == 0) | (F.col("repeats") & (m["linked"] >= MENU_LINK_SHARE * m["chars"])))
-    return classes.select("host", F.explode(fixed).alias("m")).groupBy("host").agg(F.collect_set("m.token").alias("tokens"))
+    menu = F.expr("chars > 0 and times > pages") & (F.col("linked") >= MENU_LINK_SHARE * F.col("chars"))
+    kind = F.when(menu, F.lit(MENU)).otherwise(F.xxhash64("v1", "v2"))
+    return shared.groupBy("host").agg(F.collect_list(F.struct("token", kind.alias("kind"))).alias("t")).select(
+        "host", F.col("t.token").alias("tokens"), F.col("t.kind").alias("classes"))
+
+
+def in_template(path: str, text: str, template: dict[int, int]) -> bool:
+    """Whether a text lies in a menu of the template or in an element of its own class."""
+    if template.get(token(path)) == MENU:
+        return True
+    kind = template.get(token(path, text))
+    parts = path.split("/")
+    return kind is not None and any(template.get(token("/".join(parts[:n]))) == kind for n in range(1, len(parts) + 1))
 
 
-def main_text(html: str | None, template: set[int]) -> str:
+def main_text(html: str | None, template: dict[int, int]) -> str:
     """The blocks of a page that are neither template nor outside the article, one per line."""
     kept = []
     blocks, _ = read_blocks(html or "")
@@ -176,15 +200,15 @@ def main_text(html: str | None, template: set[int]) -> str:
         if block.outside or not (text := clean(block)):
             continue
         # Where the markup names the article, a sentence that many of its pages repeat still belongs to it.
-        if block.article or template.isdisjoint((token(block.path), token(block.path, text))):
+        if block.article or not in_template(block.path, text, template):
             kept.append((block.article, text))
     in_article = any(article for article, _ in kept)
     return "\n".join(text for article, text in kept if article or not in_article)
 
 
 @F.pandas_udf(StringType())
-def extract(htmls: pd.Series, templates: pd.Series) -> pd.Series:
-    return pd.Series([main_text(h, set(() if t is None else t)) for h, t in zip(htmls, templates)], dtype=object)
+def extract(htmls: pd.Series, tokens: pd.Series, classes: pd.Series) -> pd.Series:
+    return pd.Series([main_text(h, {} if t is None else dict(zip(t, c))) for h, t, c in zip(htmls, tokens, classes)], dtype=object)
 
 
 def extract_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,4 +221,4 @@ def extract_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#:]*)", 1)), F.lit(""))
     templates = materialise(template_tokens(pages.filter("html is not null").select(host.alias("host"), F.col("page_id").alias("key"), "html")), "templates")
     placed = pages.select("page_id", "url", "html", host.alias("host")).join(templates, "host", "left")
-    return placed.select("page_id", "url", extract("html", "tokens").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return placed.select("page_id", "url", extract("html", "tokens", "classes").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
