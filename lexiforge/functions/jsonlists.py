@@ -4,15 +4,14 @@ A body that fails to parse is retried once with every single quote turned into a
 double quote (lists saved from Python reprs). A body that is NULL, empty, still
 unparseable or not an array is corrupt. Each element that is an object with a
 string ``scrap_url`` gives one (pos, scrap_url); other elements give nothing.
-The per-body work is one ``json.loads`` in an Arrow-batched helper; exploding the
-result into rows is Spark's.
+The per-body work is one ``json.loads`` in a helper that gets a hundred bodies at a
+time, not an Arrow batch of thousands; exploding the result into rows is Spark's.
 """
 
 from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,16 +42,6 @@ def parse_body(body: str | None) -> tuple[bool, list[dict]]:
     return False, found
 
 
-@F.pandas_udf(PARSED_TYPE)
-def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
-    corrupt, lists = [], []
-    for body in bodies:
-        bad, found = parse_body(body)
-        corrupt.append(bad)
-        lists.append(found)
-    return pd.DataFrame({"corrupt": corrupt, "urls": lists})
-
-
 def parse_url_list(body: Column | str) -> Column:
     """struct<corrupt boolean, urls array<struct<pos int, scrap_url string>>>."""
-    return _parse_bodies(F.col(body) if isinstance(body, str) else body)
+    return F.udf(parse_body, PARSED_TYPE, useArrow=False)(body)

@@ -208,15 +208,11 @@ def list_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parsed_url_lists(files: DataFrame) -> DataFrame:
     """One row per listed URL of each saved list; a corrupt file gives one row with
     NULL pos and scrap_url."""
-    parsed = files.withColumn("_p", parse_url_list("body"))
-    good = (parsed.where(~F.col("_p.corrupt"))
-            .select("file_id", "language", "saved_at", F.explode("_p.urls").alias("_u"))
-            .select("file_id", "language", "saved_at", F.col("_u.pos").alias("pos"),
-                    F.col("_u.scrap_url").alias("scrap_url"), F.lit(False).alias("corrupt")))
-    bad = (parsed.where(F.col("_p.corrupt"))
-           .select("file_id", "language", "saved_at", F.lit(None).cast("int").alias("pos"),
-                   F.lit(None).cast("string").alias("scrap_url"), F.lit(True).alias("corrupt")))
-    return good.unionByName(bad)
+    parsed = files.select("file_id", "language", "saved_at", parse_url_list("body").alias("_p"))
+    nothing = F.array(F.lit(None).cast("struct<pos: int, scrap_url: string>"))
+    urls = F.when(F.col("_p.corrupt"), nothing).otherwise(F.col("_p.urls"))
+    return (parsed.select("file_id", "language", "saved_at", F.explode(urls).alias("_u"), F.col("_p.corrupt").alias("corrupt"))
+            .select("file_id", "language", "saved_at", "_u.pos", "_u.scrap_url", "corrupt"))
 
 
 def parse_url_list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
