@@ -45,12 +45,12 @@ def incomplete_rows(raw: DataFrame, na_tokens: Sequence[str] = ()) -> DataFrame:
     return raw.withColumn("missing_column", reason).where(F.col("missing_column").isNotNull())
 
 
-def collapse_repeats(rows: DataFrame) -> DataFrame:
+def collapse_repeats(rows: DataFrame, by: Sequence[str] = STAGED_KEY) -> DataFrame:
     """One row per staged key with the smallest pos and the number of rows collapsed.
 
-    A hash aggregate with a map-side partial step, so repeated rows shrink before
-    the shuffle."""
-    return (rows.groupBy(*STAGED_KEY)
+    Few staged rows repeat, so collapsing them before they are dealt out would only fill the
+    memory of the reading tasks. They are dealt out by ``by``, columns of the key, and each part is collapsed at once."""
+    return (rows.repartition(*by).groupBy(*STAGED_KEY)
             .agg(F.min("pos").alias("pos"), F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -136,7 +136,7 @@ def enrich(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     complete = complete_rows(raw)
     # Partition once on the feature key: the collapse (a finer key) and the join
     # with the features both run on that layout, so the staged rows move only once.
-    clean = collapse_repeats(complete.repartition("language", "word", "translation"))
+    clean = collapse_repeats(complete, ["language", "word", "translation"])
     features = pair_features(complete, lexicon)
     return clean.join(features, ["language", "word", "translation"], "left").select(*ENRICHED_COLUMNS)
 
