@@ -93,8 +93,12 @@ def reseed(ledger: DataFrame, links: DataFrame) -> DataFrame:
 def advance(ledger: DataFrame, outcomes: DataFrame, from_status: str, to_status: str) -> DataFrame:
     """Move ``from_status`` jobs with an outcome (language, scrap_url, file_name,
     staged_date) to ``to_status``, taking the outcome with the latest staged_date
-    (ties: greatest file_name)."""
-    best = (outcomes.groupBy("language", "scrap_url")
+    (ties: greatest file_name).
+
+    Outcomes may repeat in every staged row. The first step folds them to one row a file by hashing,
+    because the maximum of a structure is found by sorting."""
+    files = outcomes.groupBy("language", "scrap_url", "file_name").agg(F.max("staged_date").alias("staged_date"))
+    best = (files.groupBy("language", "scrap_url")
             .agg(F.max(F.struct("staged_date", "file_name")).alias("_best"))
             .select("language", "scrap_url",
                     F.col("_best.file_name").alias("_file_name"),

@@ -58,8 +58,7 @@ def advance_job_states(spark: SparkSession, tables_dir: str, out_dir: str | None
     new ledger is written as a new version after the staged data exists."""
     jobs = load(spark, tables_dir, "crawl_jobs")
     raw = load(spark, tables_dir, "raw_vocab")
-    outcomes = raw.select("language", "scrap_url", "file_name", "staged_date").distinct()
-    advanced = L.advance(jobs, outcomes, WAITING_SCRAPING, WAITING_PROCESSING)
+    advanced = L.advance(jobs, raw, WAITING_SCRAPING, WAITING_PROCESSING)
     return write_version(advanced, f"{out_dir or run_folder(spark, 'advance_job_states')}/ledger")
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
 from lexiforge.schemas import RAW_SCHEMA
 from tests.compare import plan
@@ -21,3 +22,12 @@ def test_rows_are_dealt_out_before_repeats_collapse(spark):
     collapsed = voc.collapse_repeats(staged(spark))
     assert "REPARTITION_BY_COL" in plan(collapsed) and "Aggregate" not in before_first_exchange(collapsed)
     assert {r.n_rows for r in collapsed.collect()} == {4} and collapsed.count() == 10
+
+
+def test_outcomes_are_folded_by_hashing_before_any_sort(spark):
+    jobs = spark.createDataFrame([(1, "de", "u0", "WAIT", None, None), (2, "de", "u1", "DONE", "x", "y")],
+                                 "job_id long, language string, scrap_url string, status string, file_name string, created_date string")
+    advanced = L.advance(jobs, staged(spark).select("language", "scrap_url", "file_name", "staged_date"), "WAIT", "NEXT")
+    aggregates = [line for line in plan(advanced).splitlines() if "Aggregate(" in line]
+    assert "HashAggregate" in aggregates[-1]
+    assert sorted(advanced.collect()) == [(1, "de", "u0", "NEXT", "f0", "2026-01-01"), (2, "de", "u1", "DONE", "x", "y")]
