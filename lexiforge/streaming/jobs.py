@@ -69,7 +69,8 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool = Tr
 def _enriched_batch(batch: DataFrame, lexicon: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
     """Clean and enrich one batch; repeats inside the batch collapse here, repeats
     across batches in the view."""
-    clean = voc.complete_rows(batch).groupBy(*STAGED_KEY, *extra_key).agg(F.min("pos").alias("pos"))
+    by = ["language", "word", "translation"]
+    clean = voc.complete_rows(batch).repartition(*by).groupBy(*STAGED_KEY, *extra_key).agg(F.min("pos").alias("pos"))
     features = voc.pair_features(clean, lexicon)
     return (clean.join(features, ["language", "word", "translation"], "left")
             .select(*voc.ENRICHED_COLUMNS, *extra_key))

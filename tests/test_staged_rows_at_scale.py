@@ -5,6 +5,7 @@ from datetime import date, datetime
 from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
 from lexiforge.schemas import RAW_SCHEMA
+from lexiforge.streaming.jobs import _enriched_batch
 from tests.compare import plan
 
 
@@ -24,6 +25,12 @@ def test_rows_are_dealt_out_before_repeats_collapse(spark):
     assert {r.n_rows for r in collapsed.collect()} == {4} and collapsed.count() == 10
 
 
+def test_arriving_rows_are_dealt_out_before_repeats_collapse(spark):
+    lexicon = spark.createDataFrame([("de", "w1", 0.5)], "language string, token string, frequency double")
+    enriched = _enriched_batch(staged(spark), lexicon)
+    assert "REPARTITION_BY_COL" in plan(enriched) and enriched.count() == 10
+
+
 def test_outcomes_are_folded_by_hashing_before_any_sort(spark):
     jobs = spark.createDataFrame([(1, "de", "u0", "WAIT", None, None), (2, "de", "u1", "DONE", "x", "y")],
                                  "job_id long, language string, scrap_url string, status string, file_name string, created_date string")
