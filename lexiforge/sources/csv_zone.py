@@ -73,7 +73,8 @@ def write_raw_csv(raw: DataFrame, languages: DataFrame, zone: str) -> None:
             "pos", "scrap_url", "file_name", "staged_at",
             F.col("translation").alias(row["trans_name_col"]), F.col("word").alias(row["base_name_col"]),
             "category", F.col("category").alias("category_dir"), "staged_date")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+        # Each folder's rows come together first; otherwise every task would write a small file to every folder.
+        (rows.hint("rebalance", "category_dir", "staged_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
          .partitionBy("category_dir", "staged_date").csv(f"{zone}/language={row['language']}"))
 
 

@@ -1,10 +1,12 @@
 """Steps over all staged rows: how they deal the rows out decides how much a task must hold."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
 from lexiforge.schemas import RAW_SCHEMA
+from lexiforge.sources.csv_zone import write_raw_csv
 from lexiforge.streaming.jobs import _enriched_batch
 from tests.compare import plan
 
@@ -38,3 +40,10 @@ def test_outcomes_are_folded_by_hashing_before_any_sort(spark):
     aggregates = [line for line in plan(advanced).splitlines() if "Aggregate(" in line]
     assert "HashAggregate" in aggregates[-1]
     assert sorted(advanced.collect()) == [(1, "de", "u0", "NEXT", "f0", "2026-01-01"), (2, "de", "u1", "DONE", "x", "y")]
+
+
+def test_each_csv_folder_gets_its_rows_in_one_file(spark, tmp_path):
+    languages = spark.createDataFrame([("de", "german", "french")], "language string, base_name_col string, trans_name_col string")
+    write_raw_csv(staged(spark), languages, str(tmp_path))
+    files = [p.parent for p in Path(tmp_path).rglob("*.csv")]
+    assert len(files) == len(set(files)) == 2
