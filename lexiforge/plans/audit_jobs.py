@@ -26,19 +26,22 @@ def stage_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every published word the staging, page snapshot and job that it came from.
 
     The label depends on the word and its translation alone, so it is found once per pair. Pages and jobs are
-    found once per staged file. A word whose page or job is missing keeps its row."""
+    found once per staging of a file. A word whose page or job is missing keeps its row. The words are dealt
+    out twice only: with their labels, and with their files."""
     raw = voc.complete_rows(load(spark, tables_dir, "raw_vocab"))
     model = load(spark, tables_dir, "difficulty_model")
     labels = D.label(D.assign(voc.pair_features(raw, load(spark, tables_dir, "lexicon")), model), model)
-    rows = raw.groupBy(*STAGED_KEY).agg(F.max("staged_at").alias("staged_at"))
+    rows = raw.repartition("language", "word", "translation").groupBy(*STAGED_KEY).agg(F.max("staged_at").alias("staged_at"))
 
-    files = rows.select("language", "scrap_url", "file_name").distinct()
+    stagings = raw.select("language", "scrap_url", "file_name", "staged_at").distinct()
+    files = stagings.select("language", "scrap_url", "file_name").distinct()
     pages = load(spark, tables_dir, "page_snapshots").where(F.col("http_status") == 200)
-    scraped = latest_before(rows, pages.select(F.col("url").alias("scrap_url"), F.col("fetched_at").alias("staged_at"), "snapshot_id"),
+    scraped = latest_before(stagings, pages.select(F.col("url").alias("scrap_url"), F.col("fetched_at").alias("staged_at"), "snapshot_id"),
                             ["scrap_url"], "staged_at", F.col("snapshot_id")).withColumnRenamed("_value", "snapshot_id")
+    sources = (stagings.join(scraped, ["scrap_url", "staged_at"], "left")
+               .join(file_jobs(files, load(spark, tables_dir, "crawl_jobs")), ["language", "scrap_url", "file_name"], "left"))
     return (rows.join(labels.select("language", "word", "translation", "difficulty"), ["language", "word", "translation"])
-            .join(scraped, ["scrap_url", "staged_at"], "left")
-            .join(file_jobs(files, load(spark, tables_dir, "crawl_jobs")), ["language", "scrap_url", "file_name"], "left")
+            .join(sources, ["language", "scrap_url", "file_name", "staged_at"], "left")
             .select("language", "scrap_url", "file_name", "staged_date", "translation", "word", "category", "difficulty",
                     "staged_at", "snapshot_id", "job_id"))
 

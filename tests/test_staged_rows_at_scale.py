@@ -1,10 +1,12 @@
 """Steps over all staged rows: how they deal the rows out decides how much a task must hold."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 from lexiforge.operators import ledger as L
 from lexiforge.operators import vocabulary as voc
+from lexiforge.plans import audit_jobs
 from lexiforge.schemas import RAW_SCHEMA
 from lexiforge.sources.csv_zone import write_raw_csv
 from lexiforge.streaming.jobs import _enriched_batch
@@ -47,3 +49,9 @@ def test_each_csv_folder_gets_its_rows_in_one_file(spark, tmp_path):
     write_raw_csv(staged(spark), languages, str(tmp_path))
     files = [p.parent for p in Path(tmp_path).rglob("*.csv")]
     assert len(files) == len(set(files)) == 2
+
+
+def test_lineage_does_not_deal_words_out_by_their_whole_key(spark, data_root):
+    steps = re.sub(r"#\d+L?", "", plan(audit_jobs.stage_lineage(spark, f"{data_root}/sf0.001")))
+    assert "hashpartitioning(language, word, translation," in steps
+    assert "hashpartitioning(language, scrap_url, file_name, staged_date," not in steps
