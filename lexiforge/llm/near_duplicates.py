@@ -40,6 +40,8 @@ EMPTY = 0xFFFF
 BANDS, BAND_CHANCE = 32, 0.37
 #: Estimates so many deviations below the limit rule a pair out.
 DEVIATIONS = 5
+#: A bitmap of 4 KB stands for about so many ids, and there are at most so many bitmaps.
+BITMAP_IDS, BITMAPS = 2048, 4096
 
 SKETCH = StructType([*[StructField(name, LongType()) for name in ("n_shingles", "set_a", "set_b")], StructField("registers", BinaryType())])
 
@@ -177,6 +179,25 @@ def are_linked(a: pd.Series, b: pd.Series, percent: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``, and a few others.
+
+    A join would shuffle all texts to find those of a few ids. Bitmaps of hashed ids, 16 MB at most, go to
+    every task instead and leave little to join."""
+    bitmaps = min(BITMAPS, ids.count() // BITMAP_IDS + 1)
+    place = F.pmod(F.xxhash64("id"), F.lit(bitmaps << 15))
+    bitmap, bit = F.shiftright(place, 15).alias("bitmap"), place.bitwiseAND(F.lit((1 << 15) - 1)).alias("bit")
+    marks = ids.select(bitmap, bit).repartition("bitmap").groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (docs.select("*", bitmap, bit).join(F.broadcast(marks), "bitmap")
+            .filter(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*docs.columns))
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``(id, set)`` for the rows of ``docs`` whose id is in ``ids``, which holds each id once."""
+    return materialise(likely_rows(docs, ids).join(ids, "id").select("id", packed_set("text").alias("set")), name)
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of ``pairs`` that are linked: by estimate first, then on full sets."""
     of = lambda side: classes.select(F.col("id").alias(side), F.col("registers").alias(f"registers_{side}"), F.col("n_shingles").alias(f"n_{side}"))
@@ -185,7 +206,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
                       & may_be_linked("registers_a", "registers_b", "n_a", "n_b", F.lit(lowest_estimate(percent)))))
     likely = materialise(likely.select("a", "b"), "duplicate-candidates")
     wanted = materialise(likely.select("a").union(likely.select("b")).distinct().withColumnRenamed("a", "id"), "duplicate-wanted")
-    sets = materialise(docs.join(wanted, "id").select("id", packed_set("text").alias("set")), "duplicate-sets")
+    sets = shingle_sets(docs, wanted, "duplicate-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"))
     return materialise(likely.join(side("a"), "a").join(side("b"), "b").filter(are_linked("set_a", "set_b", F.lit(percent))).select("a", "b").distinct(), "duplicate-links")
 
@@ -219,8 +240,8 @@ def remaining_pairs(near: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     they share more than (|X| + t (|L| - |x|)) / 2 edits; whatever y is, they share at least (|X| - t (|x| + |L|)) / 2.
     Of the edits found in several components, rarest first, one of the first few must then be common to both.
     """
-    ids = near.select("id").union(near.select("leader")).distinct()
-    sets = materialise(docs.join(ids, "id").select("id", packed_set("text").alias("set")), "duplicate-open-sets")
+    ids = materialise(near.select("id").union(near.select("leader")).distinct(), "duplicate-open-ids")
+    sets = shingle_sets(docs, ids, "duplicate-open-sets")
     leader_sets = sets.select(F.col("id").alias("leader"), F.col("set").alias("leader_set"))
     size = lambda c: F.octet_length(c) / 8
     edited = near.join(sets, "id").join(leader_sets, "leader").select(

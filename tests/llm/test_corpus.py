@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 import pytest
 from helpers import documents, folder_with, prose
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lexiforge.llm import decontamination, near_duplicates, secret_scan, source_mixing, warc
@@ -55,6 +56,13 @@ def test_links_between_copies_that_are_far_from_their_leader(spark):
         assert linked & open_pairs <= found <= open_pairs and linked & open_pairs and len(found) < len(open_pairs) / 4
 
 
+def test_few_texts_are_shuffled_to_find_those_of_some_ids(spark):
+    docs, ids = (spark.range(0, 30_000, step).withColumn("text", F.lit("a b")) for step in (1, 10))
+    found = [r.id for r in near_duplicates.likely_rows(docs, ids.select("id")).select("id").collect()]
+    assert set(found) >= set(range(0, 30_000, 10)) and len(found) == len(set(found)) < 6000
+    assert near_duplicates.likely_rows(docs, ids.select("id").limit(0)).count() == 0
+
+
 def test_cleaning_drops_copies_from_80_percent_on(spark):
     rows = [(i, edited(prose(i // 2, 200), 4 * (i % 2), i)) for i in range(60)]
     sets = [shingles(t) for _, t in rows]
