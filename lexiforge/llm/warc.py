@@ -30,10 +30,15 @@ HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n
 DATE = "1970-01-01T00:00:00Z"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), lambda x: use(x))[0]
+
+
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 digest in upper-case base 32: five hex digits make four characters."""
-    digest = F.sha1(payload.cast("binary"))
-    digits = F.concat(*[F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)])
+    digits = once(F.sha1(payload.cast("binary")), lambda digest: F.concat(*[
+        F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]))
     return F.translate(F.upper(digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
@@ -79,8 +84,9 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date
 def record_parts(text: Column) -> tuple[Column, Column]:
     """Header and payload of a record's text, which ends with the record end."""
     header = F.substring_index(text, HEADER_END, 1)
-    block = F.substring(text, F.length(header) + len(HEADER_END) + 1, F.length(text) - F.length(header) - len(HEADER_END + RECORD_END))
-    return header, F.substring(block, F.instr(block, HEADER_END) + len(HEADER_END), F.length(block))
+    block = once(F.length(header), lambda size: F.substring(
+        text, size + len(HEADER_END) + 1, F.length(text) - size - len(HEADER_END + RECORD_END)))
+    return header, once(block, lambda block: F.substring(block, F.instr(block, HEADER_END) + len(HEADER_END), F.length(block)))
 
 
 def scan(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +113,7 @@ def candidates(spark: SparkSession, path: str, keep: Callable[[Column], Column])
     fits = F.coalesce(length == F.octet_length("value"), F.lit(False))
     pieces = materialise(scan(spark, path).select(
         "file", "part", "place", F.xxhash64("value").alias("mark"), long(F.octet_length("value") + len(MAGIC)).alias("step"), length.alias("length"),
-        F.when(fits, header).alias("header"), F.when(fits, keep(record_parts(F.col("value"))[1])).alias("kept")), "warc-pieces")
+        F.when(fits, header).alias("header"), F.when(fits, once(record_parts(F.col("value"))[1], keep)).alias("kept")), "warc-pieces")
     parts = pieces.groupBy("file", "part").agg(F.sum("step").alias("all"))
     before = F.sum("all").over(Window.partitionBy("file").orderBy("part")) - F.col("all")
     inside = F.sum("step").over(Window.partitionBy("file", "part").orderBy("place"))
@@ -153,7 +159,7 @@ def read_archives(spark: SparkSession, path: str, keep: Callable[[Column], Colum
     pieces = again.join(cut.select(*named).distinct(), named).dropDuplicates(named).join(cut, named)
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "value"))), lambda x: x["value"]), MAGIC)
     header, payload = record_parts(F.col("text"))
-    glued = pieces.groupBy("file", "owner").agg(text.alias("text")).select(header.alias("header"), keep(payload).alias("kept"))
+    glued = pieces.groupBy("file", "owner").agg(text.alias("text")).select(header.alias("header"), once(payload, keep).alias("kept"))
     return known.filter("reached and header is not null").select("header", "kept").union(glued)
 
 

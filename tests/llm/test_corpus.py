@@ -160,6 +160,14 @@ def test_split_quotas_add_up_and_stay_fair(spark):
     assert abs(shards[:, 0] - 256).max() < 60
 
 
+def test_a_payload_is_cut_out_and_hashed_once(spark):
+    text = spark.range(1).select(F.concat(F.lit("a: b\r\n\r\nc: d\r\n\r\nbody"), "id", F.lit("\r\n\r\n")).alias("value"))
+    digest = text.select(warc.base32_sha1(warc.record_parts(F.col("value"))[1]).alias("d"))
+    assert digest.first().d == base64.b32encode(hashlib.sha1(b"body0").digest()).decode()
+    steps = digest._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.count("sha1(") == steps.count("instr(") == 1
+
+
 def test_archives_survive_record_marks_in_payloads(spark):
     # Payloads with whole records inside, made up to mislead the reader.
     inner = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
