@@ -17,12 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiforge.llm.common import Memo, materialise, read_table
+from lexiforge.llm.common import materialise, read_table
 from lexiforge.llm.fm_index import FmIndex
 
 WINDOW, RUN = 13, 5
@@ -33,11 +32,10 @@ COMMON = 10_000
 #: Distinct pieces that a shard indexes on average.
 SHARD = 40_000
 
-_word_hashes = Memo(xxhash.xxh64_intdigest)
-
-
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").split()
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: Random factors for the bytes of a word, 0 for white space, and for their places in it.
+_BYTES, _PLACES = np.random.default_rng(13).integers(1, 1 << 63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTES[_SPACE] = 0
 
 
 def pack(texts: pd.Series) -> pd.Series:
@@ -60,10 +58,22 @@ def rolling_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
-def window_anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of every word of a text. Unlike words with one hash do no harm, as windows are compared by their words."""
+    letters = np.frombuffer(b" " + text, np.uint8)
+    space = _SPACE[letters]
+    starts = np.flatnonzero(space[:-1] > space[1:]) + 1
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sizes = np.append(starts[1:], len(letters)) - starts
+    places = np.arange(starts[0], len(letters)) - np.repeat(starts, sizes)
+    return np.add.reduceat(_BYTES[letters[starts[0]:]] * _PLACES[places & 255], starts - starts[0])
+
+
+def window_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of each window, and the hashes of the words."""
-    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
-    if len(words) < WINDOW:
+    hashes = word_hashes(text)
+    if len(hashes) < WINDOW:
         return np.zeros(0, np.int64), hashes
     low, covered = rolling_hashes(hashes, RUN), 1
     while covered < PIECE:
@@ -76,7 +86,7 @@ def window_anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(doc_id, anchor) for the distinct anchors of each text."""
     for batch in batches:
-        found = [np.unique(window_anchors(words_of(text))[0]) for text in batch["text"]]
+        found = [np.unique(window_anchors((text or "").encode("utf-8", "surrogatepass"))[0]) for text in batch["text"]]
         yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(a) for a in found]),
                             "anchor": np.concatenate([np.zeros(0, np.int64), *found])})
 
@@ -86,10 +96,11 @@ def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for doc_id, packed, version, shared, common in zip(*(batch[c] for c in ("doc_id", "packed", "version", "shared", "common"))):
-            words = unpack(packed)
-            anchors, hashes = window_anchors(words)
+            text = zstandard.decompress(packed)
+            anchors, hashes = window_anchors(text)
             if not len(anchors):
                 continue
+            words = text.split()
             by_itself = np.isin(anchors, common)
             kept = by_itself | np.isin(anchors, shared)
             new = np.r_[True, anchors[1:] != anchors[:-1]] | by_itself
@@ -134,9 +145,10 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     ``documents`` has doc_id, text, packed and version, which tells apart texts under one id."""
     # Hints keep the plan the same at every size; Spark would otherwise broadcast small tables only.
     anchors = documents.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInPandas(find_anchors, "doc_id long, anchor long")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    # Counted where they lie, anchors are worked out and shuffled once.
+    shared = anchors.select("*", F.count("*").over(Window.partitionBy("anchor")).alias("n")).filter("n > 1")
     common = F.col("n") > COMMON
-    marks = (anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc_id")
+    marks = (shared.groupBy("doc_id")
              .agg(F.collect_list(F.when(~common, F.col("anchor"))).alias("shared"), F.collect_list(F.when(common, F.col("anchor"))).alias("common")))
     pieces = (documents.join(marks.hint("shuffle_hash"), "doc_id").select("doc_id", "packed", "version", "shared", "common")
               .mapInPandas(cut_pieces, "doc_id long, version long, start int, anchor long, piece binary"))
