@@ -89,6 +89,10 @@ def facts_of(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_facts(t) for t in texts], columns=FACTS)
 
 
+# Else Spark copies the function into every filter on the facts and reads each text once more for it.
+facts_of = facts_of.asNondeterministic()
+
+
 def ratios(facts: str) -> dict[str, Column]:
     """The ratios that the limits apply to, from a struct column of facts."""
     get = lambda name: F.col(f"{facts}.{name}")

@@ -44,6 +44,8 @@ def test_quality_limits_follow_each_source(spark):
     kept = quality_rules.keep_good_documents(docs)
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in out.values())
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
+    steps = kept._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("ArrowEvalPython") == 1  # each text is counted once
 
 
 def test_every_prefix_has_the_count_of_the_library():
